@@ -107,6 +107,9 @@ RECEIVER_WIDTHS = {
 SNAPSHOT = 2
 SYSTEM_ID = "pension_src"
 
+# Made-up salt of the sample tables; real runs pass their own secret salt.
+SAMPLE_SALT = "test-salt"
+
 
 @dataclass(frozen=True)
 class RunContext:

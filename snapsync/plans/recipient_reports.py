@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from snapsync.functions.hashing import pseudonym
 from snapsync.functions.ordering import asc_last
-from snapsync.model import RECEIVER_STAGING, RECEIVER_WIDTHS
+from snapsync.model import RECEIVER_STAGING, RECEIVER_WIDTHS, SAMPLE_SALT
 from snapsync.operators.graph import connected_components
 from snapsync.operators.skew import rank_in_groups
 from snapsync.sources.tables import read_table
@@ -31,7 +31,7 @@ def _person(c: str = "hash"):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def verify_pseudonyms(spark: SparkSession, tables_dir: str, salt: str,
+def verify_pseudonyms(spark: SparkSession, tables_dir: str, salt: str = SAMPLE_SALT,
                       bits: int = 512) -> DataFrame:
     """Staged recipients whose stored pseudonyms differ from the salted hashes of their ids."""
     rec = read_table(spark, tables_dir, "receiver_staging")

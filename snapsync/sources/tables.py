@@ -33,6 +33,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path the streaming file source accepts for table ``name`` of a data folder.
+
+    The file source watches a directory or a glob; a one-character class turns
+    the single-file table into a glob that matches exactly that file.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def avro_format(spark: SparkSession) -> str:
     """The Avro data source name that resolves in this session."""
     try:
