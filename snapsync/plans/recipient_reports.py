@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapsync.functions.checks import exact_sum
 from snapsync.functions.hashing import pseudonym
 from snapsync.functions.ordering import asc_last
 from snapsync.model import RECEIVER_STAGING, RECEIVER_WIDTHS, SAMPLE_SALT
@@ -151,7 +152,7 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = read_table(spark, tables_dir, "registry_mirror").filter(F.col("deleted_flag") == "N")
     mir = read_table(spark, tables_dir, "receiver_mirror").select("hash_dc").distinct()
     return (reg.join(mir, "hash_dc", "left_anti").groupBy("hash_dc")
-            .agg(F.count(F.lit(1)).alias("payments"), F.sum("sm").alias("total_sm"),
+            .agg(F.count(F.lit(1)).alias("payments"), exact_sum("sm").alias("total_sm"),
                  F.max("insert_date").alias("last_seen")))
 
 

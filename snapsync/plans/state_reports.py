@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapsync.functions.checks import exact_sum
 from snapsync.functions.ordering import asc_last, differs, null_safe_on
 from snapsync.operators.changes import REGISTRY_KEYS, REGISTRY_MIRROR_COLS, REGISTRY_TRACKED
 from snapsync.operators.skew import rank_in_groups, top1
@@ -32,7 +33,7 @@ def payment_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (_live_payments(spark, tables_dir).groupBy("d", "vd")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.count_distinct("hash_dc").alias("recipients"),
-                 F.sum("sm").alias("total_sm"))
+                 exact_sum("sm").alias("total_sm"))
             .withColumn("avg_sm", F.col("total_sm") / F.col("payments")))
 
 
@@ -42,7 +43,7 @@ def recipient_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.count_distinct("d").alias("periods"),
                  F.count_distinct("vd").alias("kinds"),
-                 F.sum("sm").alias("total_sm"),
+                 exact_sum("sm").alias("total_sm"),
                  F.max("insert_date").alias("last_seen")))
 
 

@@ -17,6 +17,7 @@ Hadoop file system: HDFS, object stores, local). Its rules make re-runs safe:
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,18 @@ def avro_format(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's tables under the session's checkpoint directory.
 
-    The checkpoint directory is the cluster's shared, reliable storage; the
-    library never falls back to a machine-local temporary folder. Callers that
-    run without one (tests, local sessions) must set ``spark.checkpoint.dir``.
+    The checkpoint directory is the cluster's shared, reliable storage, so job
+    tables survive a lost executor. Only a local-mode session without one gets
+    a temporary folder of its own (and uses it as checkpoint directory too); on
+    a cluster a missing ``spark.checkpoint.dir`` is an error.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job tables")
+        base = tempfile.mkdtemp(prefix="snapsync-")
+        sc.setCheckpointDir(base)
     return f"{base.rstrip('/')}/snapsync/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
