@@ -211,20 +211,28 @@ def receiver_capture(staged: DataFrame, mirror: DataFrame, ctx: RunContext,
     return delta, doubles
 
 
+def identity_of(df: DataFrame) -> Column:
+    """The identity a recipient row is ranked in: 'h:' + hash, else 'd:' + hash_dc."""
+    return F.when(F.col("hash").isNotNull(), F.concat(F.lit("h:"), F.col("hash"))) \
+        .otherwise(F.concat(F.lit("d:"), F.col("hash_dc")))
+
+
 def receiver_report(pairs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Every pair whose identity group has more than one pair, the kept one flagged."""
-    win = kept.select("hash", "hash_dc", F.col("__sid").alias("__wsid"),
+    """Every pair whose identity group has more than one pair, the kept one flagged.
+
+    A pair with ``hash`` is grouped with the pairs of that ``hash``; a pair
+    without one with all pairs of its ``hash_dc``. Both kinds of group sizes
+    go into one table keyed by identity, joined back once.
+    """
+    by_hash = group_counts(pairs.filter(F.col("hash").isNotNull()), ["hash"]) \
+        .select(F.concat(F.lit("h:"), "hash").alias("__ident"), "group_size")
+    by_doc = group_counts(pairs, ["hash_dc"]) \
+        .select(F.concat(F.lit("d:"), "hash_dc").alias("__ident"), "group_size")
+    win = kept.select(identity_of(kept).alias("__ident"), F.col("__sid").alias("__wsid"),
                       F.col("__mid").alias("__wmid"))
-    with_hash = pairs.filter(F.col("hash").isNotNull())
-    no_hash = pairs.filter(F.col("hash").isNull())
-    # Group sizes: by hash, and (for rows without hash) over all pairs of the document.
-    hash_stats = group_counts(with_hash, ["hash"]).filter("group_size > 1") \
-        .join(win.filter(F.col("hash").isNotNull()).drop("hash_dc"), "hash", "left")
-    doc_stats = group_counts(pairs, ["hash_dc"]).filter("group_size > 1") \
-        .join(win.filter(F.col("hash").isNull()).drop("hash"), "hash_dc", "left")
-    a = attach_group_stats(with_hash, hash_stats, ["hash"])
-    b = attach_group_stats(no_hash, doc_stats, ["hash_dc"])
-    flagged = a.unionByName(b).withColumn(
+    stats = by_hash.unionByName(by_doc).filter("group_size > 1").join(win, "__ident", "left")
+    flagged = attach_group_stats(pairs.withColumn("__ident", identity_of(pairs)), stats,
+                                 ["__ident"]).withColumn(
         "effective_flag",
         F.coalesce((F.col("__sid") == F.col("__wsid")) & F.col("__mid").eqNullSafe(F.col("__wmid")),
                    F.lit(False)))

@@ -79,8 +79,11 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str],
     """Inner-join per-key ``stats`` (one row per key, with ``count_col``) to ``rows``.
 
     Hot keys go through a broadcast of at most ``max_hot_keys`` stats rows, so
-    their rows never gather in one task; cold keys use a shuffle join.
+    their rows never gather in one task; cold keys use a shuffle join. The
+    stats are computed once and checkpointed (one row per key), since the
+    threshold, the hot side and the cold side all read them.
     """
+    stats = stats.checkpoint(eager=True)
     hot, cold = split_hot(stats, keys, count_col, max_hot_keys)
     hot_rows = _join_on_keys(rows, hot, keys, "inner", broadcast=True)
     cold_in = _join_on_keys(rows, hot.select(*keys), keys, "left_anti", broadcast=True)
@@ -100,7 +103,7 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     checkpoint directory so that a retried task sees the same slices.
     """
     spark = df.sparkSession
-    counts = group_counts(df, keys, "__n")
+    counts = group_counts(df, keys, "__n").checkpoint(eager=True)
     hot, _ = split_hot(counts, keys, "__n", max_hot_keys)
     hot_keys = hot.select(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)

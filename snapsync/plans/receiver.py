@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsync.model import (RECEIVER_DELTA, RECEIVER_DOUBLE, RECEIVER_KEY_LINK, RECEIVER_MIRROR,
-                            RunContext)
+from snapsync.model import RECEIVER_DELTA, RECEIVER_DOUBLE, RECEIVER_MIRROR, RunContext
 from snapsync.operators.changes import (key_link, receiver_capture, receiver_merge,
                                         receiver_pairs, sentinel_missing_ids)
 from snapsync.plans.registry import staged_dates
@@ -23,7 +22,6 @@ from snapsync.sources.tables import TableStore, read_table, work_dir
 MIRROR = "receiver_mirror"
 DELTA = "receiver_delta"
 DOUBLE = "receiver_double"
-KEY_LINK = "receiver_nk_link"
 
 
 def capture_day(store: TableStore, staged: DataFrame, state: DataFrame, ctx: RunContext,
@@ -42,12 +40,18 @@ def capture_day(store: TableStore, staged: DataFrame, state: DataFrame, ctx: Run
 
 def merge_day(store: TableStore, state: DataFrame, ctx: RunContext,
               detect_deletes: bool = False) -> DataFrame:
-    """Merge the stored change log of the day into ``state``; publish it and the key link."""
+    """Merge the stored change log of the day into ``state`` and publish version ``<day>``."""
     changes = store.read_day(DELTA, RECEIVER_DELTA, ctx.load_date)
     store.publish(receiver_merge(state, changes, ctx, detect_deletes), MIRROR, ctx.load_date)
-    new_state = store.read_version(MIRROR, RECEIVER_MIRROR, ctx.load_date)
-    store.publish(key_link(new_state), KEY_LINK, ctx.load_date)
-    return new_state
+    return store.read_version(MIRROR, RECEIVER_MIRROR, ctx.load_date)
+
+
+def current_key_link(store: TableStore, initial_state: DataFrame) -> DataFrame:
+    """The key link over the newest published state: a projection, like a view.
+
+    Publishing a state version refreshes it; nothing else is written.
+    """
+    return key_link(store.latest(MIRROR, RECEIVER_MIRROR, initial_state))
 
 
 def load_day(store: TableStore, staged: DataFrame, initial_state: DataFrame, ctx: RunContext,
@@ -142,5 +146,3 @@ def key_link_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Surrogate key to document link of the stored recipient state."""
     return key_link(read_table(spark, tables_dir, "receiver_mirror"))
 
-
-__all__ = ["capture_day", "merge_day", "load_day", "replay", "RECEIVER_KEY_LINK"]
