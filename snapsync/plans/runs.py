@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsync.operators.skew import top1
-from snapsync.sources.tables import read_table
+from snapsync.plans import receiver, registry
+from snapsync.sources.tables import TableStore, read_table
 
 
 def _latest_attempt(runs: DataFrame, only_done: bool = False) -> DataFrame:
@@ -56,3 +57,18 @@ def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_point(spark: SparkSession, tables_dir: str, run_date: str) -> str | None:
     """The earliest pending load date up to ``run_date`` (None when all are done)."""
     return pending_load_dates(spark, tables_dir, run_date).agg(F.min("load_date")).first()[0]
+
+
+def resume(store: TableStore, registry_staged: DataFrame, receiver_staged: DataFrame,
+           registry_state: DataFrame, receiver_state: DataFrame, pending: list[str]):
+    """Load the pending dates in order, each from the last state published before it.
+
+    Dates without staged rows are skipped. Returns the two newest states.
+    """
+    reg_dates = set(registry.staged_dates(registry_staged))
+    rec_dates = set(registry.staged_dates(receiver_staged))
+    a = registry.replay(store, registry_staged, registry_state,
+                        dates=[d for d in sorted(pending) if d in reg_dates])
+    b = receiver.replay(store, receiver_staged, receiver_state,
+                        dates=[d for d in sorted(pending) if d in rec_dates])
+    return a, b
