@@ -1,4 +1,4 @@
-"""Run context, table schemas and the two entity presets.
+"""Run context, table schemas and declared widths.
 
 Every job in the library is a pure function of its input DataFrames plus one
 ``RunContext``; the context is the only place that carries the run id, run
@@ -7,8 +7,10 @@ time and load date, so that all stages of one daily load agree on them.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import types as T
 
@@ -130,6 +132,18 @@ class RunContext:
         """The conventional context of a scheduled load: ``job-<date>`` at 06:00."""
         return cls(job_id or f"job-{load_date}", f"{load_date} {time_of_day}", load_date)
 
+    @classmethod
+    def at(cls, now_utc: datetime, zone: str = "Europe/Moscow",
+           job_id: str | None = None) -> "RunContext":
+        """The context of a run started at ``now_utc``: local wall time, a fresh UUID run id.
+
+        The load date is the local calendar date of the run; the files it picks
+        are those dated the day before (see ``sources.landing.manifest``).
+        """
+        local = now_utc.astimezone(timezone.utc).astimezone(ZoneInfo(zone))
+        return cls(job_id or str(uuid.uuid4()), local.strftime("%Y-%m-%d %H:%M:%S"),
+                   local.strftime("%Y-%m-%d"))
+
 
 def shift_date(iso: str, days: int) -> str:
     """``yyyy-MM-dd`` text shifted by a number of days."""

@@ -160,8 +160,9 @@ def fallback_survivors(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 def receiver_pairs(staged: DataFrame, mirror: DataFrame, ctx: RunContext) -> DataFrame:
     """Pair each staged recipient of the day with every state row of its ``hash_dc``.
 
-    Adds ``__sid`` / ``__mid`` row ids (taken right after the scans, so they are
-    stable on recomputation) to tell identical pairs apart.
+    Adds ``__sid`` / ``__mid`` row ids to tell identical pairs apart. The ids
+    depend on input order, so callers materialise the pairs once (see
+    ``receiver_capture``) before deriving more than one output from them.
     """
     s = staged.filter(F.col("date") == ctx.load_date) \
         .withColumn("__sid", F.monotonically_increasing_id()).alias("s")
@@ -195,13 +196,15 @@ def receiver_capture(staged: DataFrame, mirror: DataFrame, ctx: RunContext,
     ``missing_id="sentinel"`` reproduces the original loader, where every
     recipient without a personal number shares the identity ''.
     ``detect_deletes`` adds a 'D' row for each live state row whose document no
-    staged row of the day carries. Pass a persisted ``receiver_pairs`` result as
-    ``pairs`` to share one comparison (and its row ids) between both outputs.
+    staged row of the day carries. The pairs carry row ids that tell identical
+    pairs apart, so they are materialised once (reliable checkpoint) and both
+    outputs read the same ids; pass an already materialised ``receiver_pairs``
+    result as ``pairs`` to reuse it.
     """
     if missing_id == "sentinel":
         staged = sentinel_missing_ids(staged)
     if pairs is None:
-        pairs = receiver_pairs(staged, mirror, ctx)
+        pairs = receiver_pairs(staged, mirror, ctx).checkpoint(eager=True)
     order = asc_last(RECEIVER_CAPTURE_ORDER)
     kept = fallback_survivors(pairs, order)
     delta = kept.select(*RECEIVER_DELTA_COLS)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsync.model import RECEIVER_DELTA, RECEIVER_DOUBLE, RECEIVER_MIRROR, RunContext
@@ -26,16 +25,17 @@ DOUBLE = "receiver_double"
 
 def capture_day(store: TableStore, staged: DataFrame, state: DataFrame, ctx: RunContext,
                 detect_deletes: bool = False, missing_id: str = "null") -> None:
-    """Write the day's change log and survivor report from one persisted set of pairs."""
+    """Write the day's change log and survivor report from one materialised set of pairs.
+
+    The pairs are checkpointed (written once to reliable storage), so their row
+    ids are the same for both outputs even if an executor is lost.
+    """
     if missing_id == "sentinel":
         staged = sentinel_missing_ids(staged)
-    pairs = receiver_pairs(staged, state, ctx).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        delta, doubles = receiver_capture(staged, state, ctx, detect_deletes, pairs=pairs)
-        store.write_day(delta, DELTA, ctx.load_date)
-        store.write_day(doubles, DOUBLE, ctx.load_date)
-    finally:
-        pairs.unpersist()
+    pairs = receiver_pairs(staged, state, ctx).checkpoint(eager=True)
+    delta, doubles = receiver_capture(staged, state, ctx, detect_deletes, pairs=pairs)
+    store.write_day(delta, DELTA, ctx.load_date)
+    store.write_day(doubles, DOUBLE, ctx.load_date)
 
 
 def merge_day(store: TableStore, state: DataFrame, ctx: RunContext,

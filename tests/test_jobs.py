@@ -247,3 +247,32 @@ def test_capture_plan_reads_only_the_day(spark, sf01):
         ._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(date,2024-03-01\)", plan)
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_capture_ignores_input_order_and_partitioning(spark, odd):
+    from snapsync.model import RunContext
+    from snapsync.operators.changes import receiver_capture, registry_capture
+    ctx = RunContext.for_date("2024-03-11")
+    for cap, ent in ((registry_capture, "registry"), (receiver_capture, "receiver")):
+        staged = spark.read.parquet(f"{odd}/{ent}_staging.parquet")
+        mirror = spark.read.parquet(f"{odd}/{ent}_mirror.parquet")
+        a = cap(staged, mirror, ctx)
+        b = cap(staged.orderBy(F.rand(3)).repartition(5), mirror.repartition(3), ctx)
+        for x, y in zip(a, b):
+            if ent == "receiver":
+                x, y = x.drop("nk"), y.drop("nk")
+            assert same_bag(rows_of(x), rows_of(y))
+
+
+def test_state_is_unique_per_key_and_rerun_is_stable(spark, odd):
+    from snapsync.model import RunContext
+    from snapsync.sources.tables import TableStore, work_dir
+    staged = spark.read.parquet(f"{odd}/registry_staging.parquet")
+    mirror = spark.read.parquet(f"{odd}/registry_mirror.parquet")
+    store = TableStore(spark, work_dir(spark, "prop"))
+    ctx = RunContext.for_date("2024-03-11")
+    first = rows_of(registry.load_day(store, staged, mirror, ctx))
+    again = rows_of(registry.load_day(store, staged, mirror, ctx))
+    assert same_bag(first, again)
+    keys = [(r[11], r[7], r[3], r[5]) for r in first]
+    assert len(keys) == len(set(keys))

@@ -212,3 +212,19 @@ def test_registry_output_has_no_clear_identity(spark):
     delta, _ = registry_capture(reg_staged(spark, {}), reg_mirror(spark, {}), DAY2)
     assert not {"gn", "dc", "nm_f", "ad"} & set(delta.columns)
     assert delta.filter(F.col("dws_act").isNull()).count() == 1
+
+
+def test_run_context_uses_local_business_time():
+    from datetime import datetime, timezone
+    ctx = RunContext.at(datetime(2024, 3, 28, 22, 30, tzinfo=timezone.utc))
+    assert (ctx.run_ts, ctx.load_date) == ("2024-03-29 01:30:00", "2024-03-29")
+    assert len(ctx.job_id) == 36
+
+
+def test_local_time_columns(spark):
+    from snapsync.functions.clock import local_date_text, local_time_text
+    df = spark.createDataFrame([("2024-03-28 22:30:00",)], "t string") \
+        .select(F.to_timestamp("t").alias("t"))
+    r = df.select(local_time_text(F.col("t")).alias("a"),
+                  local_date_text(F.col("t"), days=-1).alias("b")).first()
+    assert (r.a, r.b) == ("2024-03-29 01:30:00", "2024-03-28")
