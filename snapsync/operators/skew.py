@@ -30,6 +30,8 @@ from snapsync.functions.ordering import null_safe_on
 
 # Keys holding at least this share of all rows count as hot (so at most 1000 of them).
 MAX_HOT_KEYS = 1000
+# A per-key statistics table of at most this many rows is broadcast whole (a few MB).
+BROADCAST_ROWS = 100_000
 
 
 def top1(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -75,15 +77,19 @@ def _join_on_keys(rows: DataFrame, stats: DataFrame, keys: Sequence[str], how: s
 
 def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str],
                        count_col: str = "group_size",
-                       max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                       max_hot_keys: int = MAX_HOT_KEYS,
+                       broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Inner-join per-key ``stats`` (one row per key, with ``count_col``) to ``rows``.
 
-    Hot keys go through a broadcast of at most ``max_hot_keys`` stats rows, so
-    their rows never gather in one task; cold keys use a shuffle join. The
-    stats are computed once and checkpointed (one row per key), since the
-    threshold, the hot side and the cold side all read them.
+    The stats are computed once and checkpointed (one row per key). When they
+    have at most ``broadcast_rows`` rows (counted on the checkpoint), they are
+    broadcast whole and joined map-side. Otherwise hot keys go through a
+    broadcast of at most ``max_hot_keys`` stats rows, so their rows never
+    gather in one task, and cold keys use a shuffle join.
     """
     stats = stats.checkpoint(eager=True)
+    if stats.count() <= broadcast_rows:
+        return _join_on_keys(rows, stats, keys, "inner", broadcast=True)
     hot, cold = split_hot(stats, keys, count_col, max_hot_keys)
     hot_rows = _join_on_keys(rows, hot, keys, "inner", broadcast=True)
     cold_in = _join_on_keys(rows, hot.select(*keys), keys, "left_anti", broadcast=True)
@@ -105,8 +111,10 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     spark = df.sparkSession
     counts = group_counts(df, keys, "__n").checkpoint(eager=True)
     hot, _ = split_hot(counts, keys, "__n", max_hot_keys)
-    hot_keys = hot.select(*keys)
+    hot_keys = hot.select(*keys).checkpoint(eager=True)
     w = Window.partitionBy(*keys).orderBy(*order)
+    if hot_keys.count() == 0:
+        return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     cold = _join_on_keys(df, hot_keys, keys, "left_anti", broadcast=True)
     cold_ranked = cold.withColumn(rank_col, F.row_number().over(w))
 

@@ -1,5 +1,6 @@
 """Skew-safe operators give the same answers as the plain window/join forms, hot keys included."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -42,10 +43,11 @@ def test_rank_with_ties_is_a_permutation(spark):
     assert bad == 0
 
 
-def test_attach_group_stats_matches_join(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_attach_group_stats_matches_join(spark, broadcast_rows):
     df = skewed(spark)
     stats = group_counts(df, ["k"])
-    got = attach_group_stats(df, stats, ["k"], max_hot_keys=10)
+    got = attach_group_stats(df, stats, ["k"], max_hot_keys=10, broadcast_rows=broadcast_rows)
     a, b = df.alias("a"), stats.alias("b")
     want = a.join(b, F.col("a.k").eqNullSafe(F.col("b.k"))).select("a.k", "v", "id", "group_size")
     assert sorted(map(_key, got.select("k", "v", "id", "group_size").collect())) == \
