@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from snapsync.functions.hashing import uuid_text
 from snapsync.functions.ordering import asc_last, differs, plain_on
 from snapsync.model import RunContext
-from snapsync.operators.skew import attach_group_stats, group_counts, top1
+from snapsync.operators.skew import attach_group_stats, group_counts, skew_join, top1
 
 # ---------------------------------------------------------------- payments
 
@@ -160,32 +160,36 @@ def fallback_survivors(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 def receiver_pairs(staged: DataFrame, mirror: DataFrame, ctx: RunContext) -> DataFrame:
     """Pair each staged recipient of the day with every state row of its ``hash_dc``.
 
-    Adds ``__sid`` / ``__mid`` row ids to tell identical pairs apart. The ids
-    depend on input order, so callers materialise the pairs once (see
-    ``receiver_capture``) before deriving more than one output from them.
+    The pairing is a ``skew_join``: a document holding a large share of the
+    day's rows (an institution) is joined map-side or salted instead of landing
+    in one task. Adds ``__sid`` / ``__mid`` row ids to tell identical pairs
+    apart. The ids depend on input order, so callers materialise the pairs once
+    (see ``receiver_capture``) before deriving more than one output from them.
     """
-    s = staged.filter(F.col("date") == ctx.load_date) \
-        .withColumn("__sid", F.monotonically_increasing_id()).alias("s")
-    m = mirror.withColumn("__mid", F.monotonically_increasing_id()).alias("m")
-    j = s.join(m, F.col("s.hash_dc") == F.col("m.hash_dc"), "left")
+    day = staged.filter(F.col("date") == ctx.load_date) \
+        .withColumn("__sid", F.monotonically_increasing_id())
+    s = day.select(*[F.col(c).alias(f"s_{c}") for c in day.columns])
+    state = mirror.withColumn("__mid", F.monotonically_increasing_id())
+    m = state.select(*[F.col(c).alias(f"m_{c}") for c in state.columns])
+    j = skew_join(s, m, "s_hash_dc", "m_hash_dc", "left")
     T = F.lit(ctx.run_ts)
-    matched = F.col("m.__mid").isNotNull()
-    same_person = (F.col("s.hash") == F.col("m.hash")) | \
-        (F.col("s.hash").isNull() & F.col("m.hash").isNull())
+    matched = F.col("m___mid").isNotNull()
+    same_person = (F.col("s_hash") == F.col("m_hash")) | \
+        (F.col("s_hash").isNull() & F.col("m_hash").isNull())
     act = (F.when(~matched, "I")
-           .when((F.col("m.deleted_flag") == "Y") & (T > F.col("m.insert_date")), "I")
-           .when(differs(F.col("s.ad"), F.col("m.ad")) & F.coalesce(same_person, F.lit(False)),
+           .when((F.col("m_deleted_flag") == "Y") & (T > F.col("m_insert_date")), "I")
+           .when(differs(F.col("s_ad"), F.col("m_ad")) & F.coalesce(same_person, F.lit(False)),
                  "U"))
-    new_key = uuid_text(F.lit(ctx.job_id), F.coalesce(F.col("s.hash"), F.lit("")),
-                        F.col("s.hash_dc"))
-    payload = [F.coalesce(F.col(f"s.{c}"), F.col(f"m.{c}")).alias(c) for c in RECEIVER_PAYLOAD]
-    return j.select(F.coalesce(F.col("m.nk"), new_key).alias("nk"),
+    new_key = uuid_text(F.lit(ctx.job_id), F.coalesce(F.col("s_hash"), F.lit("")),
+                        F.col("s_hash_dc"))
+    payload = [F.coalesce(F.col(f"s_{c}"), F.col(f"m_{c}")).alias(c) for c in RECEIVER_PAYLOAD]
+    return j.select(F.coalesce(F.col("m_nk"), new_key).alias("nk"),
                     F.lit(ctx.job_id).alias("dws_job"), act.alias("dws_act"),
                     F.lit("I").alias("dws_uniact"), T.alias("insert_date"),
-                    F.col("m.deleted_flag").alias("deleted_flag"),
-                    F.col("m.default_flag").alias("default_flag"), *payload,
-                    F.lit(ctx.load_date).alias("date"), F.col("s.__sid").alias("__sid"),
-                    F.col("m.__mid").alias("__mid"))
+                    F.col("m_deleted_flag").alias("deleted_flag"),
+                    F.col("m_default_flag").alias("default_flag"), *payload,
+                    F.lit(ctx.load_date).alias("date"), F.col("s___sid").alias("__sid"),
+                    F.col("m___mid").alias("__mid"))
 
 
 def receiver_capture(staged: DataFrame, mirror: DataFrame, ctx: RunContext,

@@ -140,3 +140,41 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 __all__ = ["top1", "group_counts", "split_hot", "attach_group_stats", "rank_in_groups",
            "null_safe_on", "MAX_HOT_KEYS"]
+
+
+def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+              how: str = "left", max_hot_keys: int = MAX_HOT_KEYS,
+              broadcast_rows: int = BROADCAST_ROWS, salts: int | None = None) -> DataFrame:
+    """Equi-join ``left`` to ``right`` (``inner`` or ``left``) with hot left keys split.
+
+    Left keys holding at least ``1 / max_hot_keys`` of the left rows are hot.
+    Their right rows are counted: up to ``broadcast_rows`` they are broadcast
+    and joined map-side; beyond that, hot left rows are spread over ``salts``
+    sub-keys and the hot right rows are copied once per sub-key, so each hot
+    key's work splits over ``salts`` tasks. Cold keys use an ordinary join.
+    Column names of the two sides must be distinct. A NULL key never matches.
+    """
+    spark = left.sparkSession
+    counts = left.filter(F.col(left_key).isNotNull()).groupBy(left_key) \
+        .agg(F.count(F.lit(1)).alias("__n")).checkpoint(eager=True)
+    hot, _ = split_hot(counts, [left_key], "__n", max_hot_keys)
+    hot_keys = hot.select(F.col(left_key).alias("__hk")).checkpoint(eager=True)
+    if hot_keys.count() == 0:
+        return left.join(right, left[left_key] == right[right_key], how)
+    is_hot_left = left[left_key] == F.col("__hk")
+    left_hot = left.join(F.broadcast(hot_keys), is_hot_left, "left_semi")
+    left_cold = left.join(F.broadcast(hot_keys), is_hot_left, "left_anti")
+    right_hot = right.join(F.broadcast(hot_keys), right[right_key] == F.col("__hk"), "left_semi")
+    cold = left_cold.join(right, left_cold[left_key] == right[right_key], how)
+    if right_hot.count() <= broadcast_rows:
+        hot_part = left_hot.join(F.broadcast(right_hot),
+                                 left_hot[left_key] == right_hot[right_key], how)
+    else:
+        n = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        salted_left = left_hot.withColumn("__salt", F.pmod(F.xxhash64(*left_hot.columns), F.lit(n)))
+        salted_right = right_hot.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        hot_part = salted_left.join(
+            salted_right.withColumnRenamed("__salt", "__rsalt"),
+            (salted_left[left_key] == salted_right[right_key])
+            & (F.col("__salt") == F.col("__rsalt")), how).drop("__salt", "__rsalt")
+    return hot_part.unionByName(cold)

@@ -97,3 +97,16 @@ def test_components_match_union_find(spark, links):
                                spark.createDataFrame(links or [("n00", "x")], "node string, link string"))
     want = union_find(nodes, links or [("n00", "x")])
     assert {r.node: r.cluster for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_skew_join_matches_join(spark, broadcast_rows, how):
+    from snapsync.operators.skew import skew_join
+    left = skewed(spark).select(F.col("k").alias("lk"), F.col("id").alias("lid"))
+    right = spark.createDataFrame([("hot", 1), ("hot", 2), ("k5", 3), (None, 4), ("zz", 5)],
+                                  "rk string, rid int")
+    got = skew_join(left, right, "lk", "rk", how, max_hot_keys=10, broadcast_rows=broadcast_rows,
+                    salts=4)
+    want = left.join(right, left.lk == right.rk, how)
+    assert sorted(map(_key, got.collect())) == sorted(map(_key, want.select(*got.columns).collect()))
