@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.functions.hashing import uuid_text
-from snapsync.functions.ordering import asc_last, differs, plain_on
+from snapsync.functions.ordering import asc_last, differs
 from snapsync.model import RunContext
 from snapsync.operators.skew import attach_group_stats, group_counts, skew_join, top1
 
@@ -42,25 +42,40 @@ def _stamp(ctx: RunContext) -> list[Column]:
     return [F.lit(ctx.job_id).alias("dws_job"), F.lit(ctx.run_ts).alias("insert_date")]
 
 
+def _key_or_null(cols: Sequence[str]) -> Column:
+    """The composite key as one value, NULL when any part is NULL (so it never matches)."""
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    return F.when(present, F.struct(*[F.col(c) for c in cols]))
+
+
 def registry_compare(staged: DataFrame, mirror: DataFrame, ctx: RunContext) -> DataFrame:
     """Pair each staged payment of ``ctx.load_date`` with its state row and classify it.
 
     Plain equality on the four key columns, so a NULL key part never matches
-    (the row is new). Columns come from the staged row, else from the state row.
-    Returns change-log columns, one row per staged row (before deduplication).
+    (the row is new). The join is a ``skew_join`` on the composite key, so a
+    key repeated on a large share of the day's rows (repeated appends of one
+    record) is joined map-side or salted. Columns come from the staged row,
+    else from the state row. Returns change-log columns, one row per staged
+    row (before deduplication).
     """
-    s = staged.filter(F.col("date") == ctx.load_date).alias("s")
-    m = mirror.withColumn("__m", F.lit(True)).alias("m")
-    j = s.join(m, plain_on(s, m, REGISTRY_KEYS), "left")
+    day = staged.filter(F.col("date") == ctx.load_date)
+    s = day.select(_key_or_null(REGISTRY_KEYS).alias("s___key"),
+                   *[F.col(c).alias(f"s_{c}") for c in day.columns])
+    m = mirror.select(_key_or_null(REGISTRY_KEYS).alias("m___key"),
+                      *[F.col(c).alias(f"m_{c}") for c in mirror.columns],
+                      F.lit(True).alias("m___present"))
+    j = skew_join(s, m, "s___key", "m___key", "left")
     T = F.lit(ctx.run_ts)
-    matched = F.col("m.__m").isNotNull()
+    matched = F.col("m___present").isNotNull()
     tracked_diff = F.lit(False)
     for c in REGISTRY_TRACKED:
-        tracked_diff = tracked_diff | differs(F.col(f"s.{c}"), F.col(f"m.{c}"))
+        tracked_diff = tracked_diff | differs(F.col(f"s_{c}"), F.col(f"m_{c}"))
     act = (F.when(~matched, "I")
-           .when((F.col("m.deleted_flag") == "Y") & (T > F.col("m.insert_date")), "I")
-           .when((F.col("m.deleted_flag") == "N") & tracked_diff, "U"))
-    payload = [F.coalesce(F.col(f"s.{c}"), F.col(f"m.{c}")).alias(c) for c in REGISTRY_PAYLOAD]
+           .when((F.col("m_deleted_flag") == "Y") & (T > F.col("m_insert_date")), "I")
+           .when((F.col("m_deleted_flag") == "N") & tracked_diff, "U"))
+    payload = [F.coalesce(F.col(f"s_{c}"), F.col(f"m_{c}")).alias(c) for c in REGISTRY_PAYLOAD]
     return j.select(F.lit(ctx.job_id).alias("dws_job"), act.alias("dws_act"),
                     T.alias("insert_date"), *payload, F.lit(ctx.load_date).alias("date"))
 

@@ -148,12 +148,17 @@ def new_recipients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents of live payments that no stored recipient row holds."""
+    """Documents of live payments that no stored recipient row holds.
+
+    Payments are aggregated per document first (map-side partial sums), so a
+    document with many payments reaches the anti-join as one row.
+    """
     reg = read_table(spark, tables_dir, "registry_mirror").filter(F.col("deleted_flag") == "N")
+    per_doc = reg.groupBy("hash_dc").agg(
+        F.count(F.lit(1)).alias("payments"), exact_sum("sm").alias("total_sm"),
+        F.max("insert_date").alias("last_seen"))
     mir = read_table(spark, tables_dir, "receiver_mirror").select("hash_dc").distinct()
-    return (reg.join(mir, "hash_dc", "left_anti").groupBy("hash_dc")
-            .agg(F.count(F.lit(1)).alias("payments"), exact_sum("sm").alias("total_sm"),
-                 F.max("insert_date").alias("last_seen")))
+    return per_doc.join(mir, "hash_dc", "left_anti")
 
 
 def idle_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,12 +183,17 @@ def name_norm(spark: SparkSession, names: DataFrame, col: str = "nm_f") -> DataF
 
 
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Family names of one person that differ only by case, white space or Unicode form."""
+    """Family names of one person that differ only by case, white space or Unicode form.
+
+    Rows are counted per (person, raw name) first, so a name repeated on many
+    rows reaches the join with its normal form as one row.
+    """
     rec = read_table(spark, tables_dir, "receiver_staging") \
         .filter(_person() & F.col("nm_f").isNotNull())
-    norm = name_norm(spark, rec)
-    return (rec.join(norm, "nm_f", "inner").groupBy("hash", "name_norm")
-            .agg(F.count_distinct("nm_f").alias("variants"), F.count(F.lit(1)).alias("rows"))
+    per_name = rec.groupBy("hash", "nm_f").agg(F.count(F.lit(1)).alias("__rows"))
+    norm = name_norm(spark, per_name)
+    return (per_name.join(norm, "nm_f", "inner").groupBy("hash", "name_norm")
+            .agg(F.count(F.lit(1)).alias("variants"), F.sum("__rows").alias("rows"))
             .filter(F.col("variants") > 1))
 
 
