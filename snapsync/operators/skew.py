@@ -11,8 +11,11 @@ keep per-key results exact while bounding the work of any one task:
 * ``group_counts`` is a hash aggregate with map-side partial counts.
 * ``attach_group_stats`` joins per-key statistics back to the rows. Keys that
   hold at least ``1 / max_hot_keys`` of all rows (so at most ``max_hot_keys``
-  of them, a proven bound) are joined through a broadcast, map-side; the rest
-  through an ordinary shuffle join.
+  of them, a proven bound) and at least ``min_hot_rows`` rows are joined
+  through a broadcast, map-side; the rest through an ordinary shuffle join.
+* ``skew_join`` joins two tables on a key whose hot values are joined
+  map-side (size-checked broadcast) or salted over several tasks.
+* ``find_hot_keys`` finds the largest groups (a bounded top-k) worth splitting.
 * ``rank_in_groups`` gives every row its exact 1-based position in its group.
   Cold groups use a window; hot groups are range-partitioned on
   ``(key, order)`` so that one group spreads over many tasks, ranked locally
@@ -32,6 +35,8 @@ from snapsync.functions.ordering import null_safe_on
 MAX_HOT_KEYS = 1000
 # A per-key statistics table of at most this many rows is broadcast whole (a few MB).
 BROADCAST_ROWS = 100_000
+# A key is split only once it holds this many rows; smaller groups fit one task easily.
+MIN_HOT_ROWS = 100_000
 
 
 def top1(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -45,19 +50,40 @@ def group_counts(df: DataFrame, keys: Sequence[str], name: str = "group_size") -
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def _hot_threshold(counts: DataFrame, count_col: str, max_hot_keys: int) -> Column:
+def _hot_threshold(counts: DataFrame, count_col: str, max_hot_keys: int,
+                   min_hot_rows: int) -> Column:
     """Row count from which a key is hot, as an in-plan scalar (no driver round trip)."""
     total = counts.agg(F.sum(count_col).alias("t")).scalar()
-    return F.greatest(F.lit(2), F.ceil(total / F.lit(max_hot_keys)))
+    return F.greatest(F.lit(max(2, min_hot_rows)), F.ceil(total / F.lit(max_hot_keys)))
 
 
 def split_hot(counts: DataFrame, keys: Sequence[str], count_col: str,
-              max_hot_keys: int = MAX_HOT_KEYS) -> tuple[DataFrame, DataFrame]:
+              max_hot_keys: int = MAX_HOT_KEYS,
+              min_hot_rows: int = MIN_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
     """Split per-key counts into (hot, cold); ``hot`` has at most ``max_hot_keys`` rows."""
-    thr = _hot_threshold(counts, count_col, max_hot_keys)
+    thr = _hot_threshold(counts, count_col, max_hot_keys, min_hot_rows)
     return counts.filter(F.col(count_col) >= thr), counts.filter(F.col(count_col) < thr)
 
 
+def find_hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = MAX_HOT_KEYS,
+                  min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
+    """The up to ``max_hot_keys`` largest groups holding at least ``min_hot_rows`` rows.
+
+    Every key holding ``1 / max_hot_keys`` of the rows is among them. One job:
+    a partially aggregated count and a top-k that keeps ``max_hot_keys`` rows
+    per task, so at most that many key rows reach the driver. Returns a small
+    DataFrame of keys, or None when there is none. Detection only steers how
+    rows are joined or ranked, never which rows come out.
+    """
+    spark = df.sparkSession
+    rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+            .filter(F.col("__n") >= max(2, min_hot_rows))
+            .orderBy(F.col("__n").desc()).limit(max_hot_keys).select(*keys).collect())
+    if not rows:
+        return None
+    return spark.createDataFrame(rows, df.select(*keys).schema)
+
+
 def _join_on_keys(rows: DataFrame, stats: DataFrame, keys: Sequence[str], how: str,
                   broadcast: bool) -> DataFrame:
     """Join ``rows`` to per-key ``stats`` with NULL keys equal, keeping the rows' key columns."""
@@ -78,7 +104,8 @@ def _join_on_keys(rows: DataFrame, stats: DataFrame, keys: Sequence[str], how: s
 def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str],
                        count_col: str = "group_size",
                        max_hot_keys: int = MAX_HOT_KEYS,
-                       broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                       broadcast_rows: int = BROADCAST_ROWS,
+                       min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Inner-join per-key ``stats`` (one row per key, with ``count_col``) to ``rows``.
 
     The stats are computed once and checkpointed (one row per key). When they
@@ -90,7 +117,7 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str],
     stats = stats.checkpoint(eager=True)
     if stats.count() <= broadcast_rows:
         return _join_on_keys(rows, stats, keys, "inner", broadcast=True)
-    hot, cold = split_hot(stats, keys, count_col, max_hot_keys)
+    hot, cold = split_hot(stats, keys, count_col, max_hot_keys, min_hot_rows)
     hot_rows = _join_on_keys(rows, hot, keys, "inner", broadcast=True)
     cold_in = _join_on_keys(rows, hot.select(*keys), keys, "left_anti", broadcast=True)
     cold_rows = _join_on_keys(cold_in, cold, keys, "inner", broadcast=False)
@@ -99,7 +126,8 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str],
 
 def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    rank_col: str = "row_rank", partitions: int | None = None,
-                   max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                   max_hot_keys: int = MAX_HOT_KEYS,
+                   min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Exact ``row_number()`` within each key (NULL keys equal) under ``order``.
 
     Identical rows take consecutive ranks. Hot groups are range-partitioned on
@@ -109,11 +137,9 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     checkpoint directory so that a retried task sees the same slices.
     """
     spark = df.sparkSession
-    counts = group_counts(df, keys, "__n").checkpoint(eager=True)
-    hot, _ = split_hot(counts, keys, "__n", max_hot_keys)
-    hot_keys = hot.select(*keys).checkpoint(eager=True)
+    hot_keys = find_hot_keys(df, keys, max_hot_keys, min_hot_rows)
     w = Window.partitionBy(*keys).orderBy(*order)
-    if hot_keys.count() == 0:
+    if hot_keys is None:
         return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     cold = _join_on_keys(df, hot_keys, keys, "left_anti", broadcast=True)
     cold_ranked = cold.withColumn(rank_col, F.row_number().over(w))
@@ -144,10 +170,12 @@ __all__ = ["top1", "group_counts", "split_hot", "attach_group_stats", "rank_in_g
 
 def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
               how: str = "left", max_hot_keys: int = MAX_HOT_KEYS,
-              broadcast_rows: int = BROADCAST_ROWS, salts: int | None = None) -> DataFrame:
+              broadcast_rows: int = BROADCAST_ROWS, salts: int | None = None,
+              min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Equi-join ``left`` to ``right`` (``inner`` or ``left``) with hot left keys split.
 
-    Left keys holding at least ``1 / max_hot_keys`` of the left rows are hot.
+    Left keys holding at least ``1 / max_hot_keys`` of the left rows (and at
+    least ``min_hot_rows``) are hot.
     Their right rows are counted: up to ``broadcast_rows`` they are broadcast
     and joined map-side; beyond that, hot left rows are spread over ``salts``
     sub-keys and the hot right rows are copied once per sub-key, so each hot
@@ -155,12 +183,11 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     Column names of the two sides must be distinct. A NULL key never matches.
     """
     spark = left.sparkSession
-    counts = left.filter(F.col(left_key).isNotNull()).groupBy(left_key) \
-        .agg(F.count(F.lit(1)).alias("__n")).checkpoint(eager=True)
-    hot, _ = split_hot(counts, [left_key], "__n", max_hot_keys)
-    hot_keys = hot.select(F.col(left_key).alias("__hk")).checkpoint(eager=True)
-    if hot_keys.count() == 0:
+    hot_keys = find_hot_keys(left.filter(F.col(left_key).isNotNull()), [left_key],
+                             max_hot_keys, min_hot_rows)
+    if hot_keys is None:
         return left.join(right, left[left_key] == right[right_key], how)
+    hot_keys = hot_keys.withColumnRenamed(left_key, "__hk")
     is_hot_left = left[left_key] == F.col("__hk")
     left_hot = left.join(F.broadcast(hot_keys), is_hot_left, "left_semi")
     left_cold = left.join(F.broadcast(hot_keys), is_hot_left, "left_anti")

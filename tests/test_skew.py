@@ -25,7 +25,7 @@ def skewed(spark, n=3000):
 def test_rank_in_groups_matches_row_number(spark):
     df = skewed(spark)
     order = asc_last(["v", "id"])
-    got = rank_in_groups(df, ["k"], order, "r", max_hot_keys=10)
+    got = rank_in_groups(df, ["k"], order, "r", max_hot_keys=10, min_hot_rows=2)
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(_key, got.select("k", "id", "r").collect())) == \
         sorted(map(_key, want.select("k", "id", "r").collect()))
@@ -33,7 +33,7 @@ def test_rank_in_groups_matches_row_number(spark):
 
 def test_rank_with_ties_is_a_permutation(spark):
     df = skewed(spark).drop("id")
-    got = rank_in_groups(df, ["k"], asc_last(["v"]), "r", max_hot_keys=10)
+    got = rank_in_groups(df, ["k"], asc_last(["v"]), "r", max_hot_keys=10, min_hot_rows=2)
     per = got.groupBy("k").agg(F.count("r").alias("n"), F.count_distinct("r").alias("d"),
                                F.min("r").alias("lo"), F.max("r").alias("hi")).collect()
     assert all(p.n == p.d and p.lo == 1 and p.hi == p.n for p in per)
@@ -47,7 +47,8 @@ def test_rank_with_ties_is_a_permutation(spark):
 def test_attach_group_stats_matches_join(spark, broadcast_rows):
     df = skewed(spark)
     stats = group_counts(df, ["k"])
-    got = attach_group_stats(df, stats, ["k"], max_hot_keys=10, broadcast_rows=broadcast_rows)
+    got = attach_group_stats(df, stats, ["k"], max_hot_keys=10, broadcast_rows=broadcast_rows,
+                             min_hot_rows=2)
     a, b = df.alias("a"), stats.alias("b")
     want = a.join(b, F.col("a.k").eqNullSafe(F.col("b.k"))).select("a.k", "v", "id", "group_size")
     assert sorted(map(_key, got.select("k", "v", "id", "group_size").collect())) == \
@@ -107,6 +108,6 @@ def test_skew_join_matches_join(spark, broadcast_rows, how):
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("k5", 3), (None, 4), ("zz", 5)],
                                   "rk string, rid int")
     got = skew_join(left, right, "lk", "rk", how, max_hot_keys=10, broadcast_rows=broadcast_rows,
-                    salts=4)
+                    salts=4, min_hot_rows=2)
     want = left.join(right, left.lk == right.rk, how)
     assert sorted(map(_key, got.collect())) == sorted(map(_key, want.select(*got.columns).collect()))
