@@ -29,8 +29,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapsync.functions.ordering import null_safe_on
-
 # Keys holding at least this share of all rows count as hot (so at most 1000 of them).
 MAX_HOT_KEYS = 1000
 # A per-key statistics table of at most this many rows is broadcast whole (a few MB).
@@ -69,7 +67,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = MAX_HO
                   min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
     """The up to ``max_hot_keys`` largest groups holding at least ``min_hot_rows`` rows.
 
-    Every key holding ``1 / max_hot_keys`` of the rows is among them. One job:
+    Any key with at least ``min_hot_rows`` rows that holds ``1 / max_hot_keys``
+    of all rows is among them, since fewer than ``max_hot_keys`` keys can. One job:
     a partially aggregated count and a top-k that keeps ``max_hot_keys`` rows
     per task, so at most that many key rows reach the driver. Returns a small
     DataFrame of keys, or None when there is none. Detection only steers how
@@ -164,8 +163,8 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         .unionByName(hot_ranked)
 
 
-__all__ = ["top1", "group_counts", "split_hot", "attach_group_stats", "rank_in_groups",
-           "null_safe_on", "MAX_HOT_KEYS"]
+__all__ = ["top1", "group_counts", "split_hot", "find_hot_keys", "attach_group_stats",
+           "rank_in_groups", "skew_join", "MAX_HOT_KEYS", "BROADCAST_ROWS", "MIN_HOT_ROWS"]
 
 
 def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
