@@ -276,3 +276,21 @@ def test_state_is_unique_per_key_and_rerun_is_stable(spark, odd):
     assert same_bag(first, again)
     keys = [(r[11], r[7], r[3], r[5]) for r in first]
     assert len(keys) == len(set(keys))
+
+
+def test_resume_loads_pending_dates(spark, sf001):
+    from snapsync.model import RunContext
+    from snapsync.plans import runs
+    from snapsync.sources.tables import TableStore, work_dir
+    pending = [r.load_date for r in runs.pending_load_dates(spark, sf001).collect()]
+    assert "2024-03-28" in pending
+    reg_s = spark.read.parquet(f"{sf001}/registry_staging.parquet")
+    rec_s = spark.read.parquet(f"{sf001}/receiver_staging.parquet")
+    reg_m = spark.read.parquet(f"{sf001}/registry_mirror.parquet")
+    rec_m = spark.read.parquet(f"{sf001}/receiver_mirror.parquet")
+    a, b = runs.resume(TableStore(spark, work_dir(spark, "resume")), reg_s, rec_s, reg_m, rec_m,
+                       pending)
+    ctx = RunContext.for_date("2024-03-28")
+    want_a = registry.load_day(TableStore(spark, work_dir(spark, "r1")), reg_s, reg_m, ctx)
+    want_b = receiver.load_day(TableStore(spark, work_dir(spark, "r2")), rec_s, rec_m, ctx)
+    assert same_bag(rows_of(a), rows_of(want_a)) and same_bag(rows_of(b), rows_of(want_b))
