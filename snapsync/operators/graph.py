@@ -1,17 +1,12 @@
-"""Connected components of nodes linked through shared attributes.
-
-Nodes (documents) belong to links (a personal number, a surrogate key). Two
-nodes are connected when they share a link, directly or through a chain. The
-component label is the smallest node id in it.
-
-The graph is never expanded into node pairs: each round takes, per link, the
-smallest label of its members (a partially aggregated group-by) and gives each
-node the smallest label among its links. Rounds repeat until no label changes,
-about as many rounds as the longest chain. Each round's labels are written to
-the checkpoint directory, so lineage stays one round deep and a lost executor
-only recomputes the current round. Links with many members are joined back
-through a bounded broadcast (``attach_group_stats``), so one popular link never
-lands in a single task.
+"""Connected components of nodes linked by edges or through shared attributes.
+
+Rounds of two steps turn any graph into stars around each component's smallest
+node: first every node's larger neighbours, then every node's smaller neighbours
+are linked to the smallest neighbour. The number of rounds grows with the
+logarithm of the longest chain. Edges are never expanded into pairs, and each
+step is written to the checkpoint directory, so a lost executor recomputes one
+step. The joins have a plain shuffle on both sides, which lets adaptive execution
+split the rows of a node with many edges.
 """
 
 from __future__ import annotations
@@ -20,26 +15,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapsync.operators.skew import attach_group_stats
-
-
-def connected_components(nodes: DataFrame, memberships: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
+from snapsync.sources.tables import checkpoint_base
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(a, b)``; the component is its smallest node."""
+    checkpoint_base(edges.sparkSession)
+    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars, before = ordered.where("a <> b").distinct().checkpoint(), None
+    while True:
+        ends = stars.union(stars.select("b", "a"))
+        lowest = ends.groupBy("a").agg(F.min("b").alias("low")).select(
+            F.col("a").alias("b"), F.least("a", "low").alias("low")).checkpoint()
+        wide = stars.join(lowest, "b").select("a", F.col("low").alias("b")).distinct().checkpoint()
+        lowest = wide.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
+        inner = wide.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        stars = inner.union(lowest.select("a", F.col("low").alias("b"))).distinct().checkpoint()
+        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
+            break
+        before = now
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        stars.select("b", "b").distinct())
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """``(node, cluster)`` for every node of ``nodes(node)`` given ``memberships(node, link)``.
 
-    Nodes without links are their own singleton cluster.
+    Nodes that share a link are connected, directly or through a chain. Nodes
+    without links are their own cluster.
     """
-    members = memberships.select("node", "link").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("cluster")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_link = members.join(labels, "node").groupBy("link").agg(
-            F.min("cluster").alias("link_label"), F.count(F.lit(1)).alias("members"))
-        via_links = attach_group_stats(members, per_link, ["link"], count_col="members") \
-            .groupBy("node").agg(F.min("link_label").alias("cand"))
-        new = labels.join(via_links, "node", "left").select(
-            "node", F.least("cluster", F.coalesce("cand", "cluster")).alias("cluster"),
-            (F.col("cand") < F.col("cluster")).alias("__moved")).checkpoint(eager=True)
-        moved = new.filter("__moved").limit(1).count()
-        labels = new.drop("__moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    checkpoint_base(nodes.sparkSession)
+    members = memberships.select("node", "link").distinct().checkpoint()
+    per_link = members.groupBy("link").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members"))
+    edges = attach_group_stats(members, per_link, ["link"], count_col="members").select(
+        F.col("node").alias("a"), F.col("first").alias("b"))
+    found = edge_components(edges).checkpoint()
+    return nodes.select("node").distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("cluster"))

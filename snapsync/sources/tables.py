@@ -52,22 +52,26 @@ def avro_format(spark: SparkSession) -> str:
         return "avro"
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job's tables under the session's checkpoint directory.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint directory: the cluster's shared, reliable storage.
 
-    The checkpoint directory is the cluster's shared, reliable storage, so job
-    tables survive a lost executor. Only a local-mode session without one gets
-    a temporary folder of its own (and uses it as checkpoint directory too); on
-    a cluster a missing ``spark.checkpoint.dir`` is an error.
+    Only a local-mode session without one gets a temporary folder of its own;
+    on a cluster a missing ``spark.checkpoint.dir`` is an error.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = sc.getCheckpointDir()
     if not base:
-        if not sc.master.startswith("local"):
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if not base and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job tables")
-        base = tempfile.mkdtemp(prefix="snapsync-")
-        sc.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/snapsync/{purpose}-{uuid.uuid4().hex[:12]}"
+        sc.setCheckpointDir(base or tempfile.mkdtemp(prefix="snapsync-"))
+        base = sc.getCheckpointDir()
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one job's tables under the checkpoint directory, where they survive a lost executor."""
+    return f"{checkpoint_base(spark)}/snapsync/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def _fs(spark: SparkSession, path: str):
