@@ -7,9 +7,12 @@ there. A run as long as the window, or a whole shorter item, marks its words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapsync.llm.tables import batch, documents_of
@@ -194,6 +197,38 @@ def judged(found: DataFrame, most_share: float = 0.05) -> DataFrame:
                         & (F.col("n_hit") * round(1 / most_share) >= F.col("n_words"))))
 
 
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
+def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text without the words of the given spans and what stands between them."""
+    places, out, at = [m.span() for m in WORD.finditer(text)], [], 0
+    for first, end in spans:
+        out.append(text[at:places[first][0]])
+        at = places[end - 1][1]
+    return b"".join([*out, text[at:]])
+
+
+def cut_passages(found: DataFrame) -> DataFrame:
+    """Take the marked passages out of the texts of ``find_passages``; its other columns stay as they are."""
+    names = found.columns
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = b["text"]
+            marked = np.flatnonzero(pc.list_value_length(b["spans"]).to_numpy(zero_copy_only=False))
+            if len(marked):
+                chosen = b.take(pa.array(marked))
+                cut = [without_spans(t.as_py(), s.as_py()).decode()
+                       for t, s in zip(chosen["text"].cast(pa.binary()), chosen["spans"], strict=True)]
+                mask = np.zeros(len(texts), bool)
+                mask[marked] = True
+                texts = pc.replace_with_mask(texts, mask, pa.array(cut, texts.type))
+            yield pa.RecordBatch.from_arrays([texts if n == "text" else b[n] for n in names], names=names)
+
+    return found.mapInArrow(run, found.schema)
+
+
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages of at least 13 words in all documents."""
     docs = documents_of(spark, tables_dir).select(F.col("doc_id").cast("long"), "text")

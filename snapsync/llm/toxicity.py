@@ -107,8 +107,9 @@ def learn(toxic: list[list[str]], clean: list[list[str]], rounds: int = 80) -> F
         tags = [not marks.isdisjoint(features(w)) for w in words]
         starts = {k // STRETCH * STRETCH for k, t in enumerate(tags) if t}
         starts.add(n * 7 % max(1, len(words) - STRETCH + 1))
+        words, tags = words + [""] * STRETCH, tags + [False] * STRETCH
         stretches += [(words[k:k + STRETCH], tags[k:k + STRETCH]) for k in sorted(starts)]
-    stretches = [s for s in stretches if len(s[0]) == STRETCH] or [([""] * STRETCH, [False] * STRETCH)]
+    stretches = stretches or [([""] * STRETCH, [False] * STRETCH)]
     ids: dict[str, int] = {}
     places = [(ids.setdefault(f, len(ids)), n) for n, w in enumerate(w for s, _ in stretches for w in s)
               for f in features(w)]
