@@ -22,10 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
-from snapsync.llm.encoding import offsets_of
+from snapsync.llm.encoding import offsets_of, parts_of
 from snapsync.llm.tables import documents_of, held_out
 from snapsync.sources.tables import work_dir
 
+#: Bytes of text in a part, unless one text has more; a task holds about 15 times as much.
+PART_BYTES = 14 << 20
 #: Tokens of the corpus for each partition of the count tables.
 TABLE_TOKENS = 2_000_000
 #: A history with more than this share of all tokens has its pairs spread over all partitions.
@@ -84,12 +86,14 @@ def write_parts(docs: DataFrame, train: Column, path: str) -> None:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for b in batches:
-            if b.num_rows:
-                own = encode_part(b["text"], b["train"].to_numpy(zero_copy_only=False).astype(bool))
+            ids, learned, at = b["doc_id"].to_numpy(), b["train"].to_numpy(zero_copy_only=False).astype(bool), 0
+            for texts in parts_of(b["text"], PART_BYTES):
+                rows = slice(at, at + len(texts))
+                own = encode_part(texts, learned[rows])
                 yield pa.RecordBatch.from_pydict({
-                    "part": [part], "size": [len(own["tokens"])], "doc_ids": [packed(b["doc_id"].to_numpy())],
+                    "part": [part], "size": [len(own["tokens"])], "doc_ids": [packed(ids[rows])],
                     **{k: [packed(v)] for k, v in own.items()}}, schema)
-                part += 1
+                part, at = part + 1, rows.stop
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
     rows.mapInArrow(run, "part long, size long, " + ", ".join(f"{n} binary" for n in names[2:])).write.parquet(path)
