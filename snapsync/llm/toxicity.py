@@ -34,8 +34,10 @@ LEAST_CONTEXTS, LEAST_RATIO = 5, 30.0
 STRETCH = 24
 #: Steepness of the curve from a text's expected number of toxic words, taken as log(1 + n), to its score.
 CURVE_SLOPE = 8.0
-#: Texts whose marginals are computed side by side.
-ABREAST = 512
+#: Texts whose marginals are computed side by side, and the most words that they take together when padded.
+ABREAST, MOST_CELLS = 512, 1 << 20
+#: Bytes of text whose words are looked up together.
+PART_BYTES = 8 << 20
 
 
 def features(word: str) -> list[str]:
@@ -166,7 +168,7 @@ def examples(docs: DataFrame, labels: DataFrame) -> tuple[list[list[str]], list[
 
 def text_marginals(field: Field, texts: pa.Array) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
     """Each text with its words' probabilities of being toxic."""
-    for part in parts_of(pc.fill_null(texts, "")):
+    for part in parts_of(pc.fill_null(texts, ""), PART_BYTES):
         lists = pc.ascii_split_whitespace(part)
         coded = lists.flatten().dictionary_encode()
         emission = np.array([field.emission(w) if w else -50.0 for w in coded.dictionary.to_pylist()], float)
@@ -176,7 +178,7 @@ def text_marginals(field: Field, texts: pa.Array) -> Iterator[tuple[pa.Scalar, n
         order, found = np.argsort(sizes, kind="stable"), [None] * len(part)
         start = 0
         while start < len(order):
-            room = max(1, (1 << 22) // max(1, int(sizes[order[min(start + ABREAST, len(order)) - 1]])))
+            room = max(1, MOST_CELLS // max(1, int(sizes[order[min(start + ABREAST, len(order)) - 1]])))
             rows = order[start:start + min(ABREAST, room)]
             start += len(rows)
             table = np.ones((len(rows), sizes[rows].max()))
