@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 BUSINESS_ZONE = "Europe/Moscow"
 
 
+def _local(ts: Column, zone: str) -> Column:
+    """The wall-clock time of an instant in ``zone``, whatever the session's time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit(zone), ts)
+
+
 def local_time_text(ts: Column, zone: str = BUSINESS_ZONE) -> Column:
-    """A UTC timestamp as local ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(F.from_utc_timestamp(ts, zone), "yyyy-MM-dd HH:mm:ss")
+    """An instant as local ``yyyy-MM-dd HH:mm:ss`` text."""
+    return F.date_format(_local(ts, zone), "yyyy-MM-dd HH:mm:ss")
 
 
 def local_date_text(ts: Column, zone: str = BUSINESS_ZONE, days: int = 0) -> Column:
-    """The local date of a UTC timestamp, shifted by ``days``, as ``yyyy-MM-dd``."""
-    return F.date_format(F.date_add(F.to_date(F.from_utc_timestamp(ts, zone)), days),
+    """The local date of an instant, shifted by ``days``, as ``yyyy-MM-dd``."""
+    return F.date_format(F.date_add(F.to_date(_local(ts, zone)), days),
                          "yyyy-MM-dd")

@@ -27,13 +27,6 @@ def differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def any_differs(left: str, right: str, cols: Iterable[str]) -> Column:
-    """True when any of ``cols`` differs NULL-safely between two aliased sides."""
-    out = F.lit(False)
-    for c in cols:
-        out = out | differs(F.col(f"{left}.{c}"), F.col(f"{right}.{c}"))
-    return out
-
 
 def null_safe_on(left, right, keys: Iterable[str]) -> Column:
     """Join condition equating ``keys`` of two DataFrames with NULL equal to NULL."""
@@ -42,12 +35,3 @@ def null_safe_on(left, right, keys: Iterable[str]) -> Column:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
-
-
-def plain_on(left, right, keys: Iterable[str]) -> Column:
-    """Join condition with plain equality: a NULL in any key never matches."""
-    cond = None
-    for k in keys:
-        c = left[k] == right[k]
-        cond = c if cond is None else cond & c
-    return cond

@@ -19,7 +19,7 @@ from snapsync.functions.hashing import pseudonym
 from snapsync.functions.ordering import asc_last
 from snapsync.model import RECEIVER_STAGING, RECEIVER_WIDTHS, SAMPLE_SALT
 from snapsync.operators.graph import connected_components
-from snapsync.operators.skew import rank_in_groups
+from snapsync.operators.skew import attach_group_stats, group_counts, rank_in_groups
 from snapsync.sources.tables import read_table
 
 
@@ -176,23 +176,16 @@ def _nfc_words_lower(s: pd.Series) -> pd.Series:
                  " ".join(unicodedata.normalize("NFC", v).split()).lower())
 
 
-def name_norm(spark: SparkSession, names: DataFrame, col: str = "nm_f") -> DataFrame:
-    """Distinct raw names with their normal form (one Python call per distinct name)."""
-    distinct = names.select(col).filter(F.col(col).isNotNull()).distinct()
-    return distinct.withColumn("name_norm", _nfc_words_lower(F.col(col)))
-
-
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Family names of one person that differ only by case, white space or Unicode form.
 
     Rows are counted per (person, raw name) first, so a name repeated on many
-    rows reaches the join with its normal form as one row.
+    rows is normalised once.
     """
     rec = read_table(spark, tables_dir, "receiver_staging") \
         .filter(_person() & F.col("nm_f").isNotNull())
     per_name = rec.groupBy("hash", "nm_f").agg(F.count(F.lit(1)).alias("__rows"))
-    norm = name_norm(spark, per_name)
-    return (per_name.join(norm, "nm_f", "inner").groupBy("hash", "name_norm")
+    return (per_name.withColumn("name_norm", _nfc_words_lower("nm_f")).groupBy("hash", "name_norm")
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("__rows").alias("rows"))
             .filter(F.col("variants") > 1))
 
@@ -228,35 +221,32 @@ def receiver_identity_ranks(spark: SparkSession, tables_dir: str,
     order = asc_last(first + [c for c in cols if c not in first])
     day = read_table(spark, tables_dir, "receiver_staging").filter(F.col("date") == load_date)
     by_hash = rank_in_groups(day.filter(F.col("hash").isNotNull()), ["hash"], order)
-    hash_sizes = by_hash.groupBy("hash").agg(F.count(F.lit(1)).alias("group_size"))
-    a = by_hash.join(hash_sizes, "hash").withColumn("identity_key", F.lit("hash"))
-    by_doc = rank_in_groups(day, ["hash_dc"], order)
-    doc_sizes = day.groupBy("hash_dc").agg(F.count(F.lit(1)).alias("group_size"))
-    b = by_doc.filter(F.col("hash").isNull()).join(doc_sizes, "hash_dc") \
+    a = attach_group_stats(by_hash, group_counts(day.filter(F.col("hash").isNotNull()), ["hash"]), ["hash"]) \
+        .withColumn("identity_key", F.lit("hash"))
+    by_doc = rank_in_groups(day, ["hash_dc"], order).filter(F.col("hash").isNull())
+    b = attach_group_stats(by_doc, group_counts(day, ["hash_dc"]), ["hash_dc"]) \
         .withColumn("identity_key", F.lit("hash_dc"))
     return a.unionByName(b).select(*cols, "identity_key", "row_rank", "group_size")
 
 
 def probable_same_person(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recipients under different identifiers whose names and address normalise alike.
+    """People known under different identifiers whose names and address normalise alike.
 
-    Each identifier (``hash``, else ``hash_dc``) gets a match key from its
-    normalised family, given and patronymic names and address. Groups of more
-    than one identifier under one match key are reported, one row per
-    identifier with the group's size; no pairs are enumerated.
+    Documents that share a personal number or a surrogate key are one person
+    already (see ``identity_clusters``). Where several such people have the same
+    normalised family, given and patronymic names and address, each is reported
+    with the group's size; no pairs are enumerated. A missing name equals only
+    another missing name.
     """
+    cols = ["hash_dc", "nm_f", "nm_i", "nm_o", "ad"]
+    known = F.col("nm_f").isNotNull() & F.col("ad").isNotNull() & F.col("hash_dc").isNotNull()
     rec, mir = _both(spark, tables_dir)
-    cols = ["hash", "hash_dc", "nm_f", "nm_i", "nm_o", "ad"]
-    people = rec.select(*cols).unionByName(mir.select(*cols))
-    ident = F.when(_person(), F.concat(F.lit("h:"), "hash")) \
-        .otherwise(F.concat(F.lit("d:"), "hash_dc"))
-    parts = []
-    for c in ["nm_f", "nm_i", "nm_o", "ad"]:
-        parts.append(F.lower(F.regexp_replace(F.trim(F.col(c)), r"\s+", " ")))
-    key = F.concat_ws("|", *parts)
-    keyed = people.filter(F.col("nm_f").isNotNull() & F.col("ad").isNotNull()) \
-        .select(ident.alias("identifier"), key.alias("match_key")).distinct()
-    sizes = keyed.groupBy("match_key").agg(F.count(F.lit(1)).alias("identifiers")) \
-        .filter(F.col("identifiers") > 1)
-    return keyed.join(sizes, "match_key").select("match_key", "identifier", "identifiers")
-
+    people = rec.select(*cols).unionByName(mir.select(*cols)).filter(known).distinct()
+    key = F.to_json(F.array(*map(_nfc_words_lower, cols[1:])))
+    keyed = people.select("hash_dc", key.alias("match_key")).distinct()
+    clusters = identity_clusters(spark, tables_dir).select("hash_dc", F.col("cluster").alias("identifier"),
+                                                           F.col("cluster_size").alias("documents"))
+    persons = keyed.join(clusters, "hash_dc").select("match_key", "identifier", "documents").distinct()
+    sizes = group_counts(persons, ["match_key"], "identifiers").filter(F.col("identifiers") > 1)
+    return attach_group_stats(persons, sizes, ["match_key"], count_col="identifiers").select(
+        "match_key", "identifier", "identifiers", "documents")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapsync.model import RECEIVER_MIRROR, REGISTRY_MIRROR
 from snapsync.operators.skew import top1
 from snapsync.plans import receiver, registry
 from snapsync.sources.tables import TableStore, read_table
@@ -54,21 +55,22 @@ def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "load_date", "attempts", "failed", "done", "good_job", "minutes")
 
 
-def resume_point(spark: SparkSession, tables_dir: str, run_date: str) -> str | None:
-    """The earliest pending load date up to ``run_date`` (None when all are done)."""
-    return pending_load_dates(spark, tables_dir, run_date).agg(F.min("load_date")).first()[0]
-
-
 def resume(store: TableStore, registry_staged: DataFrame, receiver_staged: DataFrame,
            registry_state: DataFrame, receiver_state: DataFrame, pending: list[str]):
-    """Load the pending dates in order, each from the last state published before it.
+    """Load the pending dates that have staged rows, and all later dates loaded before them.
 
-    Dates without staged rows are skipped. Returns the two newest states.
+    A gap date changes every state after it, so each entity is replayed from its
+    earliest pending date through its newest one. Returns the two newest states;
+    with nothing to load these are the ones published last.
     """
-    reg_dates = set(registry.staged_dates(registry_staged))
-    rec_dates = set(registry.staged_dates(receiver_staged))
-    a = registry.replay(store, registry_staged, registry_state,
-                        dates=[d for d in sorted(pending) if d in reg_dates])
-    b = receiver.replay(store, receiver_staged, receiver_state,
-                        dates=[d for d in sorted(pending) if d in rec_dates])
-    return a, b
+    out = []
+    for plan, schema, staged, initial in (
+            (registry, REGISTRY_MIRROR, registry_staged, registry_state),
+            (receiver, RECEIVER_MIRROR, receiver_staged, receiver_state)):
+        dates = registry.staged_dates(staged)
+        due = [d for d in dates if d in pending]
+        if due:
+            newest = max([*store.versions(plan.MIRROR), due[-1]])
+            plan.replay(store, staged, initial, dates=[d for d in dates if due[0] <= d <= newest])
+        out.append(store.latest(plan.MIRROR, schema, initial))
+    return tuple(out)

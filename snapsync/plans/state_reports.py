@@ -1,10 +1,8 @@
 """Reports over the stored payment state and change log.
 
 All are aggregations or per-key orderings. Aggregations use map-side partial
-aggregation, so a hot document is pre-reduced before any shuffle; per-key
-histories rank rows with ``rank_in_groups`` and pair each row with its
-predecessor by an equi-join on ``(key, rank - 1)`` instead of an ordered window
-over the whole group.
+aggregation, so a hot document is pre-reduced before any shuffle. Histories are
+ordered per payment key, which has at most one row per run.
 """
 
 from __future__ import annotations
@@ -13,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapsync.functions.checks import exact_sum
-from snapsync.functions.ordering import asc_last, differs, null_safe_on
+from snapsync.functions.ordering import asc_last, differs
 from snapsync.operators.changes import REGISTRY_KEYS, REGISTRY_MIRROR_COLS, REGISTRY_TRACKED
-from snapsync.operators.skew import rank_in_groups, top1
+from snapsync.operators.skew import top1
 from snapsync.sources.tables import read_table
 
 
@@ -37,6 +35,23 @@ def payment_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("avg_sm", F.col("total_sm") / F.col("payments")))
 
 
+def payment_period_changes(spark: SparkSession, tables_dir: str, earlier: str = "2024-01",
+                           later: str = "2024-02") -> DataFrame:
+    """Per document and payment kind: how live payments changed from one period to another.
+
+    One aggregation sums both periods side by side, so nothing is joined and a
+    document's many payments are added up before the shuffle.
+    """
+    rows = _live_payments(spark, tables_dir).filter(F.col("d").isin(earlier, later))
+    sums = rows.groupBy("hash_dc", "vd").agg(
+        exact_sum(F.when(F.col("d") == earlier, F.col("sm"))).alias("before_sm"),
+        exact_sum(F.when(F.col("d") == later, F.col("sm"))).alias("after_sm"))
+    change = (F.when(F.col("before_sm").isNull(), "started").when(F.col("after_sm").isNull(), "stopped")
+              .when(F.abs(F.col("after_sm") - F.col("before_sm")) < 0.005, "same")
+              .when(F.col("after_sm") > F.col("before_sm"), "raised").otherwise("lowered"))
+    return sums.withColumn("change", change)
+
+
 def recipient_payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: live payments, periods, kinds, total amount, last time seen."""
     return (_live_payments(spark, tables_dir).groupBy("hash_dc")
@@ -106,7 +121,7 @@ def stale_mirror_rows(spark: SparkSession, tables_dir: str, cutoff: str = "2024-
     """Live payments whose last load is before ``cutoff``, with the days since then."""
     seen = F.to_date(F.substring("insert_date", 1, 10))
     x = F.to_date(F.lit(cutoff))
-    return (_live_payments(spark, tables_dir).filter(seen < x)
+    return (_live_payments(spark, tables_dir).filter(F.col("insert_date") < cutoff)
             .select("hash_dc", "d", "vd", "sm", "dws_job", "insert_date",
                     F.datediff(x, seen).cast("int").alias("days_unseen")))
 
@@ -143,53 +158,40 @@ def registry_actions_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 HISTORY_ORDER = ["insert_date", "date", "dws_job"]
 
 
-def _ranked_history(delta: DataFrame) -> DataFrame:
-    """Change-log rows numbered per key by insert_date, date, dws_job."""
-    return rank_in_groups(delta, REGISTRY_KEYS, asc_last(HISTORY_ORDER), "version")
-
+def _history(delta: DataFrame) -> DataFrame:
+    """Change-log rows with their version number and previous tracked values, in one window.
 
-def _with_previous(ranked: DataFrame, cols: list[str]) -> DataFrame:
-    """Attach ``prev_<c>`` of the row ranked just before, by a unique-key equi-join."""
-    prev = ranked.select(*REGISTRY_KEYS, (F.col("version") + 1).alias("version"),
-                         *[F.col(c).alias(f"prev_{c}") for c in cols],
-                         F.lit(True).alias("__has_prev"))
-    a, b = ranked.alias("a"), prev.alias("b")
-    cond = null_safe_on(a, b, REGISTRY_KEYS) & (a["version"] == b["version"])
-    return a.join(b, cond, "left").select(
-        "a.*", *[F.col(f"b.prev_{c}") for c in cols], F.col("b.__has_prev"))
+    A key has at most one row per run, so its history is as short as the run log
+    and fits one task, however many payments a document has.
+    """
+    w = Window.partitionBy(*REGISTRY_KEYS).orderBy(*asc_last(HISTORY_ORDER))
+    numbered = delta.withColumns({"version": F.row_number().over(w)} | {
+        f"prev_{c}": F.lag(c).over(w) for c in REGISTRY_TRACKED})
+    changed = F.col("version") == 1
+    for c in REGISTRY_TRACKED:
+        changed = changed | differs(F.col(c), F.col(f"prev_{c}"))
+    return numbered.withColumn("changed", changed)
 
 
 def registry_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change-log row with its version number and the previous tracked values."""
-    ranked = _ranked_history(read_table(spark, tables_dir, "registry_delta"))
-    joined = _with_previous(ranked, REGISTRY_TRACKED)
-    changed = F.col("__has_prev").isNull()
-    for c in REGISTRY_TRACKED:
-        changed = changed | differs(F.col(c), F.col(f"prev_{c}"))
-    return joined.select("hash_dc", "d", "vd", "sm", "dws_job", "date", "insert_date", "dws_act",
-                         "po", "pm", "hash", F.col("version").cast("int"),
-                         "prev_po", "prev_pm", "prev_hash", changed.alias("changed"))
+    return _history(read_table(spark, tables_dir, "registry_delta")).select(
+        "hash_dc", "d", "vd", "sm", "dws_job", "date", "insert_date", "dws_act", "po", "pm", "hash",
+        "version", "prev_po", "prev_pm", "prev_hash", "changed")
 
 
 def registry_validity_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct run of tracked values of each key, with its validity range."""
-    hist = registry_key_history(spark, tables_dir)
-    starts = hist.filter("changed").select(*REGISTRY_KEYS, "po", "pm", "hash", "version",
-                                           F.col("insert_date").alias("valid_from"))
-    numbered = rank_in_groups(starts, REGISTRY_KEYS, [F.col("version").asc()], "start_no")
-    nxt = numbered.select(*REGISTRY_KEYS, (F.col("start_no") - 1).alias("start_no"),
-                          F.col("valid_from").alias("valid_to"),
-                          F.col("version").alias("next_version"))
-    sizes = hist.groupBy(*REGISTRY_KEYS).agg(F.count(F.lit(1)).alias("__rows"))
-    a, b = numbered.alias("a"), nxt.alias("b")
-    cond = null_safe_on(a, b, REGISTRY_KEYS) & (a["start_no"] == b["start_no"])
-    j = a.join(b, cond, "left").select("a.*", "b.valid_to", "b.next_version")
-    s = sizes.alias("s")
-    j = j.alias("j").join(s, null_safe_on(j, s, REGISTRY_KEYS), "inner") \
-        .select("j.*", "s.__rows")
-    rows = F.coalesce(F.col("next_version"), F.col("__rows") + 1) - F.col("version")
-    return j.select(*REGISTRY_KEYS, "po", "pm", "hash", "valid_from", "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), rows.cast("bigint").alias("rows"))
+    key = Window.partitionBy(*REGISTRY_KEYS)
+    rows = _history(read_table(spark, tables_dir, "registry_delta")).withColumn(
+        "last_version", F.max("version").over(key))
+    later = key.orderBy("version")
+    return rows.filter("changed").select(
+        *REGISTRY_KEYS, "po", "pm", "hash", F.col("insert_date").alias("valid_from"),
+        F.lead("insert_date").over(later).alias("valid_to"),
+        F.lead("version").over(later).isNull().alias("is_current"),
+        (F.coalesce(F.lead("version").over(later), F.col("last_version") + 1) - F.col("version"))
+        .cast("bigint").alias("rows"))
 
 
 def registry_state_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2024-02-15") -> DataFrame:

@@ -13,6 +13,8 @@ Hadoop file system: HDFS, object stores, local). Its rules make re-runs safe:
   committer writes last; the previous version stays readable throughout. A load
   of day D reads the newest committed version before D, so a re-run of D starts
   from the same state as the first attempt.
+* Readers follow releases: one atomic step names the versions of all state
+  tables that belong together.
 """
 
 from __future__ import annotations
@@ -162,6 +164,26 @@ class TableStore:
         return self.spark.read.format(self.fmt).schema(schema) \
             .load(f"{self.path(table)}/version={version}")
 
+    # -- what readers see -------------------------------------------------------
+
+    def release(self, versions: dict[str, str]) -> None:
+        """Let readers see these state versions, all at once.
+
+        A release is one small file that names a version for each table. It counts
+        once committed, so readers see either all old versions or all new ones.
+        """
+        number = len(list_dirs(self.spark, self.path("release")))
+        rows = self.spark.createDataFrame(sorted(versions.items()), "table string, version string")
+        rows.coalesce(1).write.format(self.fmt).save(f"{self.path('release')}/version={number:08d}")
+
+    def released(self) -> dict[str, str]:
+        """The version of each state table that readers see now; empty before the first release."""
+        done = self.versions("release")
+        if not done:
+            return {}
+        return dict(map(tuple, self.read_version(
+            "release", T.StructType.fromDDL("table string, version string"), done[-1]).collect()))
+
     def latest(self, table: str, schema: T.StructType, initial: DataFrame) -> DataFrame:
         vs = self.versions(table)
         return self.read_version(table, schema, vs[-1]) if vs else initial

@@ -1,20 +1,17 @@
 """Keep payment or recipient state current from staging read as a stream.
 
 Staging rows arrive through Structured Streaming's file source. Each
-micro-batch is handed to ``foreachBatch``, which applies the load dates it
-carries one at a time, in ascending order, with the same ``load_day`` as the
-batch job. Progress lives in two places that agree by construction:
-
-* the stream's checkpoint records which source files were consumed;
-* the table store's committed state versions record which load dates were
-  applied. A date at or before the newest committed version is skipped, so a
-  batch replayed after a stop applies no date twice, and a date stopped half
-  way (change log written, state not yet published) is simply re-run.
+micro-batch is stored by load date, in a folder named for the batch, and then
+its load dates are applied in ascending order with the same ``load_day`` as the
+batch job, each from all rows stored for the date. When rows arrive for a date
+that was applied before, or for a date before it, every date from there on is
+loaded again. So the state depends only on the rows stored, not on how they
+were split into batches, and a batch replayed after a stop replaces its own
+rows and applies nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from snapsync.model import (RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR, REGISTRY_STAGING,
@@ -44,16 +41,14 @@ def state_stream(spark: SparkSession, entity: str, staging_path: str, initial_st
     stream = reader.parquet(staging_path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            done = store.versions(plan.MIRROR)
-            last = done[-1] if done else ""
-            for day in plan.staged_dates(batch):
-                if day <= last:
-                    continue
-                plan.load_day(store, batch, initial_state, RunContext.for_date(day))
-        finally:
-            batch.unpersist()
+        root = store.path(f"{entity}_arrived")
+        batch.write.mode("overwrite").partitionBy("date").format(store.fmt).save(f"{root}/batch={batch_id}")
+        stored = spark.read.schema(staging_schema).format(store.fmt)
+        due = plan.staged_dates(stored.load(f"{root}/batch={batch_id}"))
+        if due:
+            arrived = stored.load(root).select(*staging_schema.fieldNames())
+            dates = [d for d in plan.staged_dates(arrived) if d >= due[0]]
+            plan.replay(store, arrived, initial_state, dates=dates)
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)

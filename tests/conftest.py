@@ -1,19 +1,14 @@
-"""Shared fixtures: one local Spark session, the test-data folder and DuckDB comparisons."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from snapsync.session import build_session
 
-TABLES = ["landing_files", "registry_staging", "receiver_staging", "registry_mirror",
-          "registry_delta", "receiver_mirror", "load_runs", "orders", "customer"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,49 +45,3 @@ def sf1(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def _key(r):
-    return tuple((x is None, str(x)) for x in r)
-
-
-def same_bag(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(a, key=_key) == sorted(b, key=_key)
-
-
-def assert_matches_sql(df, tables_dir: str, sql: str):
-    cols, expected = duck(tables_dir, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = rows_of(df)
-    exp = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(got) == len(exp), (len(got), len(exp))
-    if not same_bag(got, exp):
-        g, e = sorted(got, key=_key), sorted(exp, key=_key)
-        diff = [(x, y) for x, y in zip(g, e) if x != y][:3]
-        raise AssertionError(f"rows differ, first: {diff}")

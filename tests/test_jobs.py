@@ -11,15 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, same_bag
+from readings import landing_rows, python_records, python_selection, rows_of, same_bag, union_find
 from snapsync.model import SAMPLE_SALT
 from snapsync.plans import ingest as I
 from snapsync.plans import lineage_reports as L
 from snapsync.plans import receiver, recipient_reports as R, registry, state_reports as S
 from snapsync.plans.sql import reference_sql
 from snapsync.streaming import landing_stream, state_stream
-from test_landing import landing_rows, python_records, python_selection
-from test_skew import union_find
 
 
 def table(d, name):
@@ -223,11 +221,18 @@ def test_audit_sample_properties(spark, sf01):
     assert set(a) <= live_rows
 
 
-def test_probable_same_person_groups_identifiers(spark, sf01):
+def test_probable_same_person_groups_people(spark, sf01, monkeypatch):
     got = R.probable_same_person(spark, sf01)
     per = got.groupBy("match_key").agg(F.count("*").alias("n"), F.max("identifiers").alias("m"))
     assert per.filter("n != m OR n < 2").count() == 0
-    assert got.filter(~F.col("identifier").rlike("^[hd]:")).count() == 0
+    # Made-up people: one under two documents, one seen with and without a number, two who differ in a missing name.
+    rows = [("h1", "d1", "Petrov", "Iv\u0301an", "P", "Main  1"), ("h2", "d2", " petrov", "Iv\u0301an", "P", "main 1"),
+            ("h3", "d3", "Serov", "A", "B", "x"), (None, "d3", "Serov", "A", "B", "x"),
+            ("h4", "d4", "Lisin", None, "B", "y"), ("h5", "d5", "Lisin", "B", None, "y")]
+    staged = spark.createDataFrame(rows, "hash string, hash_dc string, nm_f string, nm_i string, nm_o string, ad string")
+    stored = staged.limit(0).withColumn("nk", F.lit("k"))
+    monkeypatch.setattr(R, "_both", lambda *_: (staged, stored))
+    assert {(r.identifier, r.identifiers) for r in R.probable_same_person(spark, "").collect()} == {("d1", 2), ("d2", 2)}
 
 
 def test_overlong_values_counts(spark, sf01):

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from snapsync.functions.ordering import asc_last
-from snapsync.operators.graph import connected_components
+from readings import union_find
+from snapsync.operators.graph import connected_components, edge_components
 from snapsync.operators.skew import attach_group_stats, group_counts, rank_in_groups, top1
 
 
@@ -70,25 +71,6 @@ def test_top1_ignores_input_order(spark, pairs):
                                             for k in {k for k, _ in pairs})
 
 
-def union_find(nodes, links):
-    parent = {n: n for n in nodes}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-    by_link = {}
-    for n, link in links:
-        by_link.setdefault(link, []).append(n)
-    for members in by_link.values():
-        for m in members[1:]:
-            a, b = find(members[0]), find(m)
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-    return {n: min(x for x in nodes if find(x) == find(n)) for n in nodes}
-
-
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 12)), max_size=50))
 def test_components_match_union_find(spark, links):
@@ -111,3 +93,9 @@ def test_skew_join_matches_join(spark, broadcast_rows, how):
                     salts=4, min_hot_rows=2)
     want = left.join(right, left.lk == right.rk, how)
     assert sorted(map(_key, got.collect())) == sorted(map(_key, want.select(*got.columns).collect()))
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1, 400).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
+    found = edge_components(edges).collect()
+    assert len(found) == 400 and {r.component for r in found} == {0}
