@@ -28,6 +28,8 @@ OVERLAP = 2
 #: Nearest and random candidates for a vector's neighbours, neighbours kept, and how much nearer to a kept one a
 #: candidate may be. Random ones keep groups of close vectors in reach.
 CANDIDATES, RANDOM, DEGREE, SPREAD = 40, 8, 24, 1.2
+#: Cosines of queries and points that a search holds at once.
+MOST_CELLS = 1 << 20
 #: The search also passes through vectors whose distance exceeds the range by this factor.
 WIDER = 4.0
 #: Vectors whose links are counted exactly, and the least share of them that the search must find.
@@ -110,8 +112,8 @@ def join_shards(units: DataFrame, centres: dict[str, np.ndarray]) -> DataFrame:
 def prune(points: np.ndarray) -> list[np.ndarray]:
     """Near neighbours in different directions: a candidate is dropped if a kept neighbour is much nearer to it."""
     out, most, random = [], min(CANDIDATES, len(points) - 1), np.random.default_rng(0)
-    for k in range(0, len(points), 256):
-        near = points[k:k + 256] @ points.T
+    for k in range(0, len(points), 64):
+        near = points[k:k + 64] @ points.T
         rows = np.arange(len(near))
         near[rows, rows + k] = -np.inf
         chosen = np.argpartition(-near, most - 1, axis=1)[:, :most]
@@ -183,15 +185,11 @@ def find(table: pa.Table, least: float, width: int) -> pa.Table:
     """Copies linked to each home vector of one shard, and one link to the first vector of its local group."""
     ids, points = table["first"].to_numpy(), matrix(table["unit"])
     copies, part = table["copies"].to_numpy(), table["part"].to_numpy()
-    place = {i: k for k, i in enumerate(ids.tolist())}
-    pairs = {(k, place[j]) for k, near in enumerate(table["near"].to_pylist()) for j in near or () if j in place}
-    pairs |= {(b, a) for a, b in pairs}
-    edges = np.array(sorted(pairs), np.int64).reshape(-1, 2)
-    starts = np.searchsorted(edges[:, 0], np.arange(len(ids) + 1))
+    starts, targets = adjacency(ids, table["near"].combine_chunks())
     asked = np.flatnonzero(table["home"].to_numpy())
-    step = max(1, (1 << 22) // len(ids))
+    step = max(1, MOST_CELLS // len(ids))
     found = [(asked[k:k + step][q], p) for k in range(0, len(asked), step)
-             for q, p in [search(points, (starts, edges[:, 1]), asked[k:k + step], least, width)]]
+             for q, p in [search(points, (starts, targets), asked[k:k + step], least, width)]]
     a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found, strict=True) if found else ((), ())))
     a, b = a[a != b], b[a != b]
     pair = table["pair"][0].as_py()
@@ -200,6 +198,17 @@ def find(table: pa.Table, least: float, width: int) -> pa.Table:
     return pa.table({"first": ids, "linked": links, "root": ids[smallest_reachable(a, b, len(ids))]})
 
 
+def adjacency(ids: np.ndarray, near: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges in both directions among a shard's points: where each point's begin, and the points they lead to."""
+    order = np.argsort(ids)
+    named = near.flatten().to_numpy()
+    a = np.repeat(np.arange(len(ids)), np.diff(near.offsets.to_numpy()))
+    b = order[np.minimum(np.searchsorted(ids[order], named), len(ids) - 1)]
+    a, b = a[ids[b] == named], b[ids[b] == named]
+    edges = np.unique(np.concatenate([a * len(ids) + b, b * len(ids) + a]))
+    return np.searchsorted(edges // len(ids), np.arange(len(ids) + 1)), edges % len(ids)
+
+
 def finder(least: float, width: int) -> Callable[[pa.Table], pa.Table]:
     return lambda table: find(table, least, width)
 
