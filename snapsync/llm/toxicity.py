@@ -22,14 +22,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from snapsync.llm.encoding import parts_of
-from snapsync.llm.tables import documents_of, held_out
+from snapsync.llm.tables import documents_of, held_out, tidy
 from snapsync.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Documents learned from, by label, and the most characters of one; longer ones aren't taken as examples.
 TOXIC_EXAMPLES, CLEAN_EXAMPLES, MOST_CHARS = 1500, 3000, 20_000
-#: A token is labelled toxic if it stands in so many contexts, and so many times likelier in toxic documents.
+#: A token is labelled toxic if it stands in so many contexts (or 1 % of the toxic documents, if that is more),
+#: and so many times likelier in toxic documents.
 LEAST_CONTEXTS, LEAST_RATIO = 5, 30.0
+#: Contexts that are enough, however often a feature occurs.
+MOST_CONTEXTS = 40
 #: Words in a stretch that the field learns from.
 STRETCH = 24
 #: Steepness of the curve from a text's expected number of toxic words, taken as log(1 + n), to its score.
@@ -85,29 +88,37 @@ class Field:
 
 
 def labelled_words(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
-    """Features that mark a word as toxic: many contexts in toxic documents, next to none in clean ones."""
-    seen, counts = defaultdict(set), [Counter(), Counter()]
-    for kind, texts in enumerate((clean, toxic)):
-        for words in texts:
-            for before, word in zip(["", *words], words):
-                own = features(word)
-                counts[kind].update(own)
-                if kind:
-                    for f in own:
-                        if len(seen[f]) < LEAST_CONTEXTS:
-                            seen[f].add(before)
+    """Features that mark a word as toxic: many contexts in toxic documents, next to none in clean ones.
+
+    Copies of one document give the same contexts again and again, so a feature
+    needs different ones in proportion to its count. A beginning marks words only
+    if it begins several of them; otherwise the one word marks itself.
+    """
+    counts = [Counter(f for words in texts for w in words for f in features(w)) for texts in (clean, toxic)]
     sizes = [sum(map(len, t)) + 1 for t in (clean, toxic)]
-    return {f for f, around in seen.items() if len(around) >= LEAST_CONTEXTS and len(f) > 4
-            and counts[1][f] / sizes[1] >= LEAST_RATIO * (counts[0][f] + 0.5) / sizes[0]}
+    least = max(LEAST_CONTEXTS, len(toxic) // 100)
+    likely = {f for f, n in counts[1].items() if n >= least and len(f) > 4
+              and n / sizes[1] >= LEAST_RATIO * (counts[0][f] + 0.5) / sizes[0]}
+    contexts, begun = defaultdict(set), defaultdict(Counter)
+    for words in toxic:
+        for before, word in zip(["", *words], words):
+            whole, *beginnings = features(word)
+            for f in likely.intersection((whole, *beginnings)):
+                contexts[f].add(before)
+                begun[f][whole] += 1
+    return {f for f in likely if len(contexts[f]) >= min(MOST_CONTEXTS, max(least, counts[1][f] / 2))
+            and (f[0] == "=" or max(begun[f].values()) <= counts[1][f] / 2)}
 
 
 def learn(toxic: list[list[str]], clean: list[list[str]], rounds: int = 80) -> Field:
     """Fit the field to stretches of both kinds of documents by gradient ascent on the likelihood."""
     marks = labelled_words(toxic, clean)
+    near = {f for words in toxic for w in set(words) if not marks.isdisjoint(own := features(w)) for f in own}
     stretches = []
     for n, words in enumerate(toxic + clean):
         tags = [not marks.isdisjoint(features(w)) for w in words]
-        starts = {k // STRETCH * STRETCH for k, t in enumerate(tags) if t}
+        # Also where words begin like marked ones but aren't marked, so that the field tells them apart.
+        starts = {k // STRETCH * STRETCH for k, w in enumerate(words) if not near.isdisjoint(features(w))}
         starts.add(n * 7 % max(1, len(words) - STRETCH + 1))
         words, tags = words + [""] * STRETCH, tags + [False] * STRETCH
         stretches += [(words[k:k + STRETCH], tags[k:k + STRETCH]) for k in sorted(starts)]
@@ -140,7 +151,8 @@ def learn(toxic: list[list[str]], clean: list[list[str]], rounds: int = 80) -> F
 def best_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Base and slope of a logistic curve through one half where ``x`` parts the labels ``y``.
 
-    Of the places with few errors it takes the widest gap, so that no values lie close to it.
+    Of the places with few errors it takes the widest gap, so that no values lie close to it,
+    and there a point nearer to the toxic side, so that doubtful documents are kept.
     """
     if not 0 < y.sum() < len(y):
         return -4.0, 0.0
@@ -150,7 +162,7 @@ def best_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     errors[1:][np.diff(x) == 0] = len(y) + 1
     gaps = np.concatenate([[0], np.diff(x)])
     cut = int(np.argmax(np.where(errors <= errors.min() + 0.005 * len(y), gaps, -1)))
-    middle = (x[cut - 1] + x[cut]) / 2 if cut else x[0] - 0.5
+    middle = x[cut - 1] + (x[cut] - x[cut - 1]) * 2 / 3 if cut else x[0] - 0.5
     return -CURVE_SLOPE * middle, CURVE_SLOPE
 
 
@@ -228,7 +240,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, train: DataFrame | None
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array([s for s, _ in found], pa.float64()), marked], names)
 
     added = T.StructType.fromDDL("score double, spans array<struct<first: int, end: int>>")
-    return docs.mapInArrow(run, T.StructType([*docs.schema, *added]))
+    return docs.mapInArrow(tidy(run), T.StructType([*docs.schema, *added]))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
