@@ -19,6 +19,10 @@ from snapsync.llm.toxicity import score_documents
 from snapsync.sources.tables import read_table, work_dir
 
 
+#: Document ids in a list that is broadcast, about 30 MB in memory; longer lists are joined by a shuffle.
+MOST_BROADCAST = 500_000
+
+
 def with_own_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``change`` while all columns but id and text have names that no operator uses."""
     names = [c if c in ("doc_id", "text") else f"own_{k}" for k, c in enumerate(docs.columns)]
@@ -34,17 +38,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return with_own_columns(docs, lambda d: score_documents(d, labels).where("score < 0.5"))
 
 
+def beside(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join documents to a stored list of ids, which is broadcast if it is small, so that texts needn't move."""
+    return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", how)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once if its row is repeated.
 
     Null and empty texts are copies of each other. Rows without an id are not compared and stay.
     """
     named = docs.where("doc_id is not null")
-    kept = near_duplicates(named).where("component_id = doc_id").select("doc_id").distinct()
+    found = near_duplicates(named).groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows")).where(
+        "component_id <> doc_id or rows > 1").checkpoint()
+    copies = found.where("component_id <> doc_id").select("doc_id")
+    repeated = found.where("component_id = doc_id").select("doc_id")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
 
     def once(d: DataFrame) -> DataFrame:
-        return d.join(kept, "doc_id", "left_semi").withColumn("turn", turn).where("turn = 1")
+        left = beside(d, copies, "left_anti")
+        first = beside(left, repeated, "left_semi").withColumn("turn", turn).where("turn = 1").drop("turn")
+        return beside(left, repeated, "left_anti").unionByName(first)
 
     return with_own_columns(named, once).unionByName(docs.where("doc_id is null"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from snapsync.llm.tables import batch, documents_of
+from snapsync.llm.tables import documents_of, tidy
 from snapsync.sources.tables import read_table
 
 #: Upper case to lower case, and all other ASCII characters but digits and letters to spaces.
@@ -175,7 +175,7 @@ def _mark(docs: DataFrame, shipped, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(new[n], b.schema.field(n).type) if n in new else b[n] for n in names], names=names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)
 
 
 def joined(spans: list[list[int]]) -> list[list[int]]:
@@ -226,7 +226,7 @@ def cut_passages(found: DataFrame) -> DataFrame:
                 texts = pc.replace_with_mask(texts, mask, pa.array(cut, texts.type))
             yield pa.RecordBatch.from_arrays([texts if n == "text" else b[n] for n in names], names=names)
 
-    return found.mapInArrow(run, found.schema)
+    return found.mapInArrow(tidy(run), found.schema)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

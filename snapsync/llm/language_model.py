@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
 from snapsync.llm.encoding import offsets_of, parts_of
-from snapsync.llm.tables import documents_of, held_out
+from snapsync.llm.tables import documents_of, held_out, tidy
 from snapsync.sources.tables import work_dir
 
 #: Bytes of text in a part, unless one text has more; a task holds about 15 times as much.
@@ -96,7 +96,7 @@ def write_parts(docs: DataFrame, train: Column, path: str) -> None:
                 part, at = part + 1, rows.stop
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(train, F.lit(False)).alias("train"))
-    rows.mapInArrow(run, "part long, size long, " + ", ".join(f"{n} binary" for n in names[2:])).write.parquet(path)
+    rows.mapInArrow(tidy(run), "part long, size long, " + ", ".join(f"{n} binary" for n in names[2:])).write.parquet(path)
 
 
 MESSAGE = pa.schema([("part", pa.int64()), ("table", pa.int64()), *((f"v{k}", pa.binary()) for k in range(5))])
@@ -282,7 +282,7 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
         return found.where("part >= 0"), np.sum(sums, axis=0) if sums else np.zeros(LARGEST_COUNT + 3, np.int64)
 
     words, (tokens, distinct, *_) = answered("words", parts.select("part", "keys", "fields", "counts").mapInArrow(
-        ask_words, MESSAGE_DDL), count_words)
+        tidy(ask_words), MESSAGE_DDL), count_words)
     tokens, distinct = int(tokens), int(distinct)
     light = parts.drop("keys", "counts").groupBy("part")
     pairs, kinds = answered("pairs", light.cogroup(words.groupBy("part")).applyInArrow(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from xxhash import xxh64_intdigest
 
-from snapsync.llm.tables import documents_of
+from snapsync.llm.tables import documents_of, tidy
 from snapsync.operators.graph import edge_components
 from snapsync.sources.tables import work_dir
 
@@ -60,7 +60,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(found.view(np.int64))], schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, fingerprint long")
+    return texts.mapInArrow(tidy(run), "doc_id long, fingerprint long")
 
 
 def field_masks(radius: int, n: int) -> list[int]:
@@ -171,7 +171,7 @@ def links_between(values: DataFrame, radius: int) -> DataFrame:
 
     key = ["mask", "field", "part"]
     return (dealt.repartition(*key).sortWithinPartitions(*key)
-            .select("fingerprint", F.xxhash64(*key).alias("block")).mapInArrow(run, "a long, b long"))
+            .select("fingerprint", F.xxhash64(*key).alias("block")).mapInArrow(tidy(run), "a long, b long"))
 
 
 def whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapsync.llm.encoding import encoder, ship_file, word_vocabulary
-from snapsync.llm.tables import batch, documents_of
+from snapsync.llm.tables import batch, documents_of, tidy
 
 #: Tokens that a task holds before it packs them.
 HELD_TOKENS = 1 << 21
@@ -148,7 +148,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
             yield flush()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
+        tidy(run), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
              "sequence_length long")
 
 

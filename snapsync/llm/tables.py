@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -21,3 +25,17 @@ def batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
 def held_out(remainder: int, folds: int = 5) -> Column:
     """Whether a document belongs to the fold kept back from training."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == remainder
+
+
+def tidy(run: Callable) -> Callable:
+    """Wrap a function over record batches so that its worker gives unused memory back after each task.
+
+    Spark keeps Python workers for later tasks, and they would hold on to the most they ever used.
+    """
+    def tidied(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+    return tidied

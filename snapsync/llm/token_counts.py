@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapsync.llm.encoding import PLAIN, drops_spaces, offsets_of, parts_of, ship_file, split_words, word_vocabulary
-from snapsync.llm.tables import batch, documents_of
+from snapsync.llm.tables import batch, documents_of, tidy
 
 #: Distinct pieces whose counts a worker process remembers, about 120 bytes each.
 MOST_PIECES = 1_000_000
@@ -132,7 +132,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
 
     sized = docs.select(F.col("doc_id").cast("long"), "text",
                         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return (sized.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
+    return (sized.mapInArrow(tidy(run), "doc_id long, n_bytes long, n_tokens long")
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from snapsync.llm.encoding import encoder, gather, offsets_of, ship_file, word_vocabulary
-from snapsync.llm.tables import batch, documents_of
+from snapsync.llm.tables import batch, documents_of, tidy
 from snapsync.sources.tables import work_dir
 
 #: Tokens in a block, unless one document has more.
@@ -162,7 +162,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     blocks = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
-        run, "block long, n_tokens long, first_rule long, left binary, right binary, lengths binary, doc_ids binary, "
+        tidy(run), "block long, n_tokens long, first_rule long, left binary, right binary, lengths binary, doc_ids binary, "
              "doc_symbols binary, symbols binary")
     blocks.write.option("compression", "zstd").parquet(path)
 
@@ -193,7 +193,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield batch(schema, doc_id=np.frombuffer(row["doc_ids"], "<i8"), start=row["block_start"] + ends[:-1],
                             n_tokens=np.diff(ends), ids=[ids[a:z].tobytes() for a, z in zip(ends[:-1], ends[1:])])
 
-    return stored.drop("file").join(starts, "block").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    return stored.drop("file").join(starts, "block").mapInArrow(tidy(run), "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
