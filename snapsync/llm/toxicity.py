@@ -106,7 +106,7 @@ def labelled_words(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
             for f in likely.intersection((whole, *beginnings)):
                 contexts[f].add(before)
                 begun[f][whole] += 1
-    return {f for f in likely if len(contexts[f]) >= min(MOST_CONTEXTS, max(least, counts[1][f] / 2))
+    return {f for f in likely if len(contexts[f]) >= min(MOST_CONTEXTS, max(least, counts[1][f] / 3))
             and (f[0] == "=" or max(begun[f].values()) <= counts[1][f] / 2)}
 
 

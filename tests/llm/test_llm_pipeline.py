@@ -22,8 +22,7 @@ ROWS = [
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    toxic = [(100 + k, ("zwurg " if k % 3 == 0 else "") + f"tu{k % 7} vel{k % 5} " + ("zwurg so zwurg" if k % 3 == 0 else "so ka"))
-             for k in range(90)]
+    toxic = [(100 + k, f"zwurg tu{k} zwurg vel{k} zwurg" if k % 3 == 0 else f"so tu{k} ka vel{k} lo") for k in range(90)]
     docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in ROWS] + [(i, t, "en", 1.0, len(t)) for i, t in toxic],
                                  "doc_id long, text string, spans string, score double, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
