@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from snapsync.llm.contamination import cut_passages, find_passages, judged
+from snapsync.llm.contamination import find_passages, judged
 from snapsync.llm.encoding import word_vocabulary
 from snapsync.llm.near_duplicates import near_duplicates
 from snapsync.llm.packing import pack_documents
@@ -73,7 +73,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
     length = [f"own_{k}" for k, c in enumerate(docs.columns) if c == "n_chars"]
 
     def clean(d: DataFrame) -> DataFrame:
-        left = cut_passages(judged(find_passages(d, items)).where("not contaminated"))
+        left = judged(find_passages(d, items, cut=True)).where("not contaminated")
         return left.withColumns({c: F.when(F.size("spans") > 0, F.length("text").cast(d.schema[c].dataType)).otherwise(
             F.col(c)) for c in length})
 

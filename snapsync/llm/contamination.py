@@ -138,12 +138,34 @@ def item_parts(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
     yield part
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
+def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text without the words of the given spans and what stands between them."""
+    places, out, at = [m.span() for m in WORD.finditer(text)], [], 0
+    for first, end in spans:
+        out.append(text[at:places[first][0]])
+        at = places[end - 1][1]
+    return b"".join([*out, text[at:]])
+
+
+def with_cuts(texts: pa.Array, spans: list[list[list[int]]]) -> pa.Array:
+    """The texts without their spans; those that have none stay as they are."""
+    marked = np.array([bool(s) for s in spans], bool)
+    chosen = texts.filter(pa.array(marked)).cast(pa.binary())
+    cut = [without_spans(t.as_py(), s).decode() for t, s in zip(chosen, filter(None, spans), strict=True)]
+    return pc.replace_with_mask(texts, marked, pa.array(cut, texts.type))
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, cut: bool = False) -> DataFrame:
     """Which words of each document lie inside passages of the benchmark items.
 
     A passage is ``window`` consecutive words of an item, or the whole of a shorter
     item that has words. Adds to the columns of ``docs``: ``n_words``, ``spans``
     (arrays of first word and end, ascending and apart) and ``items`` (sorted ids).
+    With ``cut``, the passages are taken out of ``text``; counts and spans are those
+    of the text before.
     A null or empty text has no words; repeated rows are judged each; columns of
     these names in ``docs`` are replaced. Items of any total size are taken in
     parts of at most 1 MB, each broadcast by itself.
@@ -152,13 +174,17 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFr
     out = docs.drop(*added)
     empty = F.array().cast("array<array<int>>"), F.array().cast("array<string>")
     out = out.withColumns({"n_words": F.lit(0).cast("long"), "spans": empty[0], "items": empty[1]})
-    for part in item_parts(items):
+    parts = item_parts(items)
+    part = next(parts)
+    while part is not None:
+        later = next(parts, None)
         shipped = docs.sparkSession.sparkContext.broadcast(part)
-        out = _mark(out, shipped, window)
+        out = _mark(out, shipped, window, cut and later is None)
+        part = later
     return out
 
 
-def _mark(docs: DataFrame, shipped, window: int) -> DataFrame:
+def _mark(docs: DataFrame, shipped, window: int, cut: bool) -> DataFrame:
     names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +198,8 @@ def _mark(docs: DataFrame, shipped, window: int) -> DataFrame:
                 spans.append(joined(old_spans.as_py() + own_spans))
                 items.append(sorted(own_items.union(old_items.as_py())))
             new = {"n_words": counts, "spans": spans, "items": items}
+            if cut:
+                new["text"] = with_cuts(b["text"], spans)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(new[n], b.schema.field(n).type) if n in new else b[n] for n in names], names=names)
 
@@ -197,38 +225,6 @@ def judged(found: DataFrame, most_share: float = 0.05) -> DataFrame:
                         & (F.col("n_hit") * round(1 / most_share) >= F.col("n_words"))))
 
 
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-
-
-def without_spans(text: bytes, spans: list[list[int]]) -> bytes:
-    """The text without the words of the given spans and what stands between them."""
-    places, out, at = [m.span() for m in WORD.finditer(text)], [], 0
-    for first, end in spans:
-        out.append(text[at:places[first][0]])
-        at = places[end - 1][1]
-    return b"".join([*out, text[at:]])
-
-
-def cut_passages(found: DataFrame) -> DataFrame:
-    """Take the marked passages out of the texts of ``find_passages``; its other columns stay as they are."""
-    names = found.columns
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            texts = b["text"]
-            marked = np.flatnonzero(pc.list_value_length(b["spans"]).to_numpy(zero_copy_only=False))
-            if len(marked):
-                chosen = b.take(pa.array(marked))
-                cut = [without_spans(t.as_py(), s.as_py()).decode()
-                       for t, s in zip(chosen["text"].cast(pa.binary()), chosen["spans"], strict=True)]
-                mask = np.zeros(len(texts), bool)
-                mask[marked] = True
-                texts = pc.replace_with_mask(texts, mask, pa.array(cut, texts.type))
-            yield pa.RecordBatch.from_arrays([texts if n == "text" else b[n] for n in names], names=names)
-
-    return found.mapInArrow(tidy(run), found.schema)
-
-
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages of at least 13 words in all documents."""
     docs = documents_of(spark, tables_dir).select(F.col("doc_id").cast("long"), "text")

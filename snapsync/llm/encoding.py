@@ -22,9 +22,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: Words whose characters' lower case and normal form don't depend on their neighbours.
 PLAIN = r"^[\x21-\x7e\x{a1}-\x{12f}\x{131}-\x{24f}]*$"
 #: Bytes of text split into words at once, and words put together at once.
-PART_BYTES, PART_WORDS = 32 << 20, 1 << 19
+PART_BYTES, PART_WORDS = 12 << 20, 1 << 19
 #: Distinct words that a worker process remembers, about 50 bytes each, before it starts anew.
-MOST_KNOWN = 2_000_000
+MOST_KNOWN = 1_000_000
 
 
 def ship_file(spark: SparkSession, path: str):
