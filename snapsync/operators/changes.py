@@ -122,14 +122,22 @@ def registry_merge(mirror: DataFrame, changes: DataFrame, ctx: RunContext) -> Da
     A change row becomes a state row stamped with the run; 'D' becomes a
     tombstone (deleted_flag 'Y'). Per key the greatest insert_date wins, a
     change row beats a state row of the same second, then the tie columns.
+    State rows whose key has no change row pass straight through: only touched
+    keys are ranked, so a small day moves little of a large state.
     """
+    keys = changes.select(*[F.col(k).alias(f"changed_{k}") for k in REGISTRY_KEYS]).distinct()
+    same_key = F.lit(True)
+    for k in REGISTRY_KEYS:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"changed_{k}"))
     c = changes.select(*_stamp(ctx)[:1],
                        F.when(F.col("dws_act") == "D", "Y").otherwise("N").alias("deleted_flag"),
                        _stamp(ctx)[1], *REGISTRY_PAYLOAD, F.lit(0).alias("__src"))
-    m = mirror.select(*REGISTRY_MIRROR_COLS, F.lit(1).alias("__src"))
+    state = mirror.select(*REGISTRY_MIRROR_COLS)
+    touched = state.join(keys, same_key, "left_semi").withColumn("__src", F.lit(1))
     order = [F.col("insert_date").desc_nulls_last(), F.col("__src").asc(),
              *asc_last(REGISTRY_MERGE_ORDER)]
-    return top1(m.unionByName(c), REGISTRY_KEYS, order).select(*REGISTRY_MIRROR_COLS)
+    latest = top1(touched.unionByName(c), REGISTRY_KEYS, order).select(*REGISTRY_MIRROR_COLS)
+    return state.join(keys, same_key, "left_anti").unionByName(latest)
 
 
 # ---------------------------------------------------------------- recipients

@@ -75,6 +75,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = MAX_HO
     rows are joined or ranked, never which rows come out.
     """
     spark = df.sparkSession
+    if df.count() < min_hot_rows:
+        return None
     rows = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
             .filter(F.col("__n") >= max(2, min_hot_rows))
             .orderBy(F.col("__n").desc()).limit(max_hot_keys).select(*keys).collect())
@@ -107,12 +109,15 @@ def attach_group_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str],
                        min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Inner-join per-key ``stats`` (one row per key, with ``count_col``) to ``rows``.
 
-    The stats are computed once and checkpointed (one row per key). When they
-    have at most ``broadcast_rows`` rows (counted on the checkpoint), they are
+    ``stats`` are about the keys of ``rows`` (or fewer), so few rows have few
+    stats, which are broadcast at once. Otherwise the stats are computed once and
+    checkpointed (one row per key). When they have at most ``broadcast_rows`` rows (counted on the checkpoint), they are
     broadcast whole and joined map-side. Otherwise hot keys go through a
     broadcast of at most ``max_hot_keys`` stats rows, so their rows never
     gather in one task, and cold keys use a shuffle join.
     """
+    if rows.count() <= broadcast_rows:
+        return _join_on_keys(rows, stats, keys, "inner", broadcast=True)
     stats = stats.checkpoint(eager=True)
     if stats.count() <= broadcast_rows:
         return _join_on_keys(rows, stats, keys, "inner", broadcast=True)
