@@ -1,8 +1,10 @@
 """Near-duplicate vectors by search over a robust-pruned graph.
 
-Vectors of one label are clustered on a bounded sample, and each joins the shards
-of its nearest centres, so that shards overlap. A shard links each vector to near
-ones in different directions; the adjacency lists of all its shards are united.
+Vectors of one label are clustered on a bounded sample. Each has its home in the
+shard of its nearest centre, and joins every other shard where a vector in range
+may have its home, so that a home shard holds all links of its vectors. A shard
+links each vector to near ones in different directions; the adjacency lists of all
+its shards are united.
 Within each vector's home shard a greedy search walks from the medoid towards it,
 then widens over everything in range. Links are verified in double precision, and
 recall is audited against all rows for a bounded number of vectors.
@@ -23,15 +25,15 @@ from snapsync.sources.tables import checkpoint_base, read_table
 #: Vectors aimed at in a shard, the most that one task compares, and the most vectors that centres come from.
 SHARD_SIZE, MOST_IN_TASK, SAMPLE = 2000, 20_000, 20_000
 MOST_CENTRES = 4096
-#: Shards that each vector joins.
-OVERLAP = 2
 #: Nearest and random candidates for a vector's neighbours, neighbours kept, and how much nearer to a kept one a
 #: candidate may be. Random ones keep groups of close vectors in reach.
 CANDIDATES, RANDOM, DEGREE, SPREAD = 40, 8, 24, 1.2
 #: Cosines of queries and points that a search holds at once.
 MOST_CELLS = 1 << 20
-#: The search also passes through vectors whose distance exceeds the range by this factor.
+#: The search also passes through vectors whose distance exceeds the range by this factor; closer centres are merged.
 WIDER = 4.0
+#: Share of a shard's vectors from which comparing with all of them takes less time than walking on.
+DENSE = 0.1
 #: Vectors whose links are counted exactly, and the least share of them that the search must find.
 AUDITED, LEAST_RECALL = 1000, 0.95
 
@@ -54,8 +56,11 @@ def unit_vectors(distinct: DataFrame) -> DataFrame:
             .select("first", "copies", F.concat_ws("/", "label", F.size("unit")).alias("kind"), "unit"))
 
 
-def centres_of(units: DataFrame) -> dict[str, np.ndarray]:
-    """Cluster centres by kind, from at most ``SAMPLE`` vectors, about one for every ``SHARD_SIZE`` vectors."""
+def centres_of(units: DataFrame, least: float) -> dict[str, np.ndarray]:
+    """Cluster centres by kind, from at most ``SAMPLE`` vectors, about one for every ``SHARD_SIZE`` vectors.
+
+    A centre close to another is left out: most of its vectors would join both shards.
+    """
     total = units.count()
     share = min(1.0, SAMPLE / max(1, total))
     sample = units.where(F.pmod(F.xxhash64("first"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * SAMPLE)
@@ -73,17 +78,35 @@ def centres_of(units: DataFrame) -> dict[str, np.ndarray]:
             np.add.at(sums, nearest, points)
             length = np.linalg.norm(sums, axis=1, keepdims=True)
             middle = np.where(length > 0, sums / np.maximum(length, 1e-300), middle)
-        centres[kind] = middle
+        apart: list[int] = []
+        for k, centre in enumerate(middle):
+            if not apart or (middle[apart] @ centre).max() < 1 - WIDER * (1 - least):
+                apart.append(k)
+        centres[kind] = middle[apart]
     return centres
 
 
+def shards_in_reach(middle: np.ndarray, unit: np.ndarray, least: float) -> list[int]:
+    """The nearest centre, then all others that may be the nearest one of a vector in range of ``unit``.
+
+    A vector in range lies at most sqrt(2 - 2 least) away, so it can't be on the other
+    side of the plane between two centres if ``unit`` is farther from that plane.
+    """
+    near = middle @ unit
+    home = int(np.argmax(near))
+    between = np.linalg.norm(middle - middle[home], axis=1)
+    reach = near[home] - near <= math.sqrt(max(0.0, 2 - 2 * least)) * between + 1e-9
+    reach[home] = False
+    return [home, *np.flatnonzero(reach).tolist()]
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A column of equally long lists as rows of numbers."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def join_shards(units: DataFrame, centres: dict[str, np.ndarray]) -> DataFrame:
+def join_shards(units: DataFrame, centres: dict[str, np.ndarray], least: float) -> DataFrame:
     """Each vector once for every shard it joins; ``home`` marks the nearest. Large shards are dealt in pairs of parts."""
     shipped = units.sparkSession.sparkContext.broadcast(centres)
     schema = pa.schema([("first", pa.int64()), ("shard", pa.string()), ("home", pa.bool_())])
@@ -93,7 +116,7 @@ def join_shards(units: DataFrame, centres: dict[str, np.ndarray]) -> DataFrame:
             out = {"first": [], "shard": [], "home": []}
             for first, kind, unit in zip(*(b[c].to_pylist() for c in ("first", "kind", "unit")), strict=True):
                 middle = shipped.value.get(kind)
-                near = np.argsort(-(middle @ np.array(unit)), kind="stable")[:OVERLAP].tolist() if middle is not None else [0]
+                near = shards_in_reach(middle, np.array(unit), least) if middle is not None else [0]
                 for rank, centre in enumerate(near):
                     out["first"].append(first)
                     out["shard"].append(f"{kind}/{centre}")
@@ -143,7 +166,8 @@ def search(points: np.ndarray, edges: tuple[np.ndarray, np.ndarray], asked: np.n
     """Pairs of a query (a place in ``asked``) and a point whose cosine is ``least`` or more.
 
     Every query keeps the ``width`` nearest points met so far and looks at the
-    neighbours of those; then it follows all points in the wider range.
+    neighbours of those; then it follows all points in the wider range. Where that
+    leads to many of the points, the queries are compared with all.
     """
     starts, targets = edges
     medoid = int(np.argmax(points @ points.mean(axis=0)))
@@ -153,6 +177,8 @@ def search(points: np.ndarray, edges: tuple[np.ndarray, np.ndarray], asked: np.n
     query, point = np.arange(len(asked)), np.full(len(asked), medoid)
     looked = np.zeros_like(met)
     while len(query):
+        if width >= len(points) or met.sum() + len(query) > DENSE * met.size:
+            return np.nonzero(points[asked] @ points.T >= least)
         near[query, point] = np.einsum("nd,nd->n", points[asked[query]], points[point])
         met[query, point] = True
         bound = np.partition(near, -min(width, near.shape[1]), axis=1)[:, -min(width, near.shape[1])]
@@ -187,15 +213,16 @@ def find(table: pa.Table, least: float, width: int) -> pa.Table:
     copies, part = table["copies"].to_numpy(), table["part"].to_numpy()
     starts, targets = adjacency(ids, table["near"].combine_chunks())
     asked = np.flatnonzero(table["home"].to_numpy())
-    step = max(1, MOST_CELLS // len(ids))
-    found = [(asked[k:k + step][q], p) for k in range(0, len(asked), step)
-             for q, p in [search(points, (starts, targets), asked[k:k + step], least, width)]]
-    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found, strict=True) if found else ((), ())))
-    a, b = a[a != b], b[a != b]
-    pair = table["pair"][0].as_py()
-    counted = (part[a] != part[b]) | (pair["low"] == pair["high"])
-    links = np.bincount(a[counted], copies[b[counted]], len(ids)).astype(np.int64)
-    return pa.table({"first": ids, "linked": links, "root": ids[smallest_reachable(a, b, len(ids))]})
+    pair, step = table["pair"][0].as_py(), max(1, MOST_CELLS // len(ids))
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for k in range(0, len(asked), step):
+        q, b = search(points, (starts, targets), asked[k:k + step], least, width)
+        a = asked[k:k + step][q]
+        a, b = a[a != b], b[a != b]
+        counted = (part[a] != part[b]) | (pair["low"] == pair["high"])
+        links += np.bincount(a[counted], copies[b[counted]], len(ids)).astype(np.int64)
+        root = smallest_reachable(np.append(a, np.arange(len(ids))), np.append(b, root), len(ids))
+    return pa.table({"first": ids, "linked": links, "root": ids[root]})
 
 
 def adjacency(ids: np.ndarray, near: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -246,14 +273,15 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, width: int = 32
     numbers have no links. ``component_id`` is the smallest ``vec_id`` reachable,
     and ``kept`` marks the vector that bears it. Copies count as links of each
     other, and are compared with others once. If the audit finds too few links,
-    the search is repeated with twice the ``width``. Other columns are left out;
-    an empty table gives an empty result.
+    the search is repeated with twice the ``width``, up to comparing all vectors of a
+    shard; if links are missing even then, it raises an error. Other columns are left
+    out; an empty table gives an empty result.
     """
     checkpoint_base(rows.sparkSession)
     rows = rows.select("vec_id", "embedding", "label")
     distinct = distinct_vectors(rows).checkpoint()
     units = unit_vectors(distinct).checkpoint()
-    placed = join_shards(units, centres_of(units)).checkpoint()
+    placed = join_shards(units, centres_of(units, least), least).checkpoint()
     members = placed.join(units.select("first", "copies", "unit"), "first")
     built = members.groupBy("shard", "pair").applyInArrow(build, "first long, near array<long>")
     united = built.groupBy("first").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")).checkpoint()
@@ -261,8 +289,10 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.98, width: int = 32
         found = members.join(united, "first").groupBy("shard", "pair").applyInArrow(
             finder(least, width), "first long, linked long, root long").checkpoint()
         linked = found.groupBy("first").agg(F.sum("linked").alias("linked"))
-        if width >= MOST_IN_TASK or recall(units, linked, least) >= LEAST_RECALL:
+        if (share := recall(units, linked, least)) >= LEAST_RECALL:
             break
+        if width > 4 * MOST_IN_TASK:
+            raise RuntimeError(f"the search found only {share:.1%} of the audited links")
         width *= 2
     groups = edge_components(found.where("root <> first").select(F.col("first").alias("a"), F.col("root").alias("b")))
     known = units.join(linked, "first").join(groups.withColumnRenamed("node", "first"), "first", "left").select(

@@ -44,6 +44,20 @@ def test_links_match_all_pairs(spark, monkeypatch, sizes):
     assert all(n <= most[i] for i, n, _, _ in found)
 
 
+@pytest.mark.parametrize("size, spread", [(3, 1.0), (16, 0.02)])
+def test_links_across_many_shards(spark, monkeypatch, size, spread):
+    """Vectors all over a sphere, and a dense group: links lead from each shard into several others."""
+    monkeypatch.setattr(vectors, "SHARD_SIZE", 20)
+    rnd = np.random.default_rng(5)
+    points = np.float32(np.eye(size)[0] * (spread < 1) + rnd.normal(size=(1500, size)) * spread)
+    frame = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(points)], "vec_id long, embedding array<float>, label int")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(frame).collect()}
+    units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    exact = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert sum(found.values()) >= 0.99 * exact.sum() > 0
+    assert all(found[k] <= n for k, n in enumerate(exact))
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicate_vectors(frame).count() == 0
