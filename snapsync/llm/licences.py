@@ -1,13 +1,15 @@
 """Recognise licence notices sentence by sentence.
 
-A text is cut into sentences, and each normalised sentence that a licence is
-known to contain gets an identifier. Rules are ordered sequences of identifiers:
-where a document's identifiers follow a rule, its licence is found.
+Each whole sentence that a licence is known to contain gets an identifier where it
+stands in a text, whatever punctuation and line breaks part its words. Rules are
+ordered sequences of identifiers: where a document's identifiers follow a rule, its
+licence is found.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -85,6 +87,8 @@ MOST_BETWEEN = 3
 #: A sentence ends with its punctuation before white space, or at an empty line.
 ENDS = re.compile(r"[.!?:;]+(?=\s)|\n[ \t\r]*\n")
 NOT_WORD = re.compile(r"[^a-z0-9]+")
+#: After a sentence's last word, its sentence or line must end before another word.
+CLOSED = r"(?![a-z0-9])(?=[^a-z0-9\n]*(?:[.!?:;]\s|\n|\Z))"
 #: List marks and comment signs before a sentence.
 MARKS = re.compile(r"(?:\(?(?:[0-9]{1,2}|[a-z])[.)]\s+)?")
 
@@ -98,26 +102,36 @@ class LicenceRules:
     """Known sentences by normalised text, and rules by their first sentence, longest first."""
 
     def __init__(self, sentences: dict[str, str], rules: list[tuple[str, list[str]]]):
-        self.sentences: dict[str, str] = {}
-        for name, text in sentences.items():
-            for _, _, part in sentences_of(text):
-                self.sentences.setdefault(normal(part), name)
-            self.sentences[normal(text)] = name
-        self.lengths = {len(s) for s in self.sentences}
-        self.longest = 2 * max(self.lengths, default=0)
+        self.sentences = {words: name for name, text in sentences.items() if (words := normal(text))}
+        longest_first = sorted(self.sentences, key=len, reverse=True)
+        self.pattern = re.compile("(?:" + "|".join(s.replace(" ", "[^a-z0-9]+") for s in longest_first) + ")" + CLOSED
+                                  if longest_first else r"(?!)")
         self.rules: dict[str, list[tuple[str, list[str]]]] = {}
         for licence, names in sorted(rules, key=lambda r: -len(r[1])):
             self.rules.setdefault(names[0], []).append((licence, names))
 
-    def known(self, text: str) -> Iterator[tuple[int, str, int, int]]:
-        """Number, identifier, start and end of each known sentence; a sentence's lines count if it doesn't."""
-        for n, (start, end, part) in enumerate(sentences_of(text)):
-            if len(part) <= self.longest and (name := self.sentences.get(normal(part))):
-                yield n, name, start, end
-            elif "\n" in part:
-                for line in re.finditer(r"[^\n]+", part):
-                    if len(line[0]) <= self.longest and (name := self.sentences.get(normal(line[0]))):
-                        yield n, name, start + line.start(), start + line.end()
+    def known(self, text: str) -> Iterator[tuple[int, str, int, int, int]]:
+        """Each known sentence that begins and ends with a sentence or line of the text.
+
+        Gives the number of the text's sentence where it begins, its identifier, start
+        and end, and the number of the text's sentence where it ends.
+        """
+        lower = text.replace("\u0130", "i").lower()  # the one letter that gets longer in lower case
+        ends, at = None, 0
+        while found := self.pattern.search(lower, at):
+            first, last = found.span()
+            ends = ends or [0, *(m.end() for m in ENDS.finditer(text)), len(text)]
+            n, m = bisect_right(ends, first) - 1, bisect_left(ends, last)
+            start, end = ends[n], ends[m]
+            if normal(text[start:first]):
+                start = max(start, text.rfind("\n", 0, first) + 1)
+            if normal(text[last:end]):
+                end = text.find("\n", last, end)
+            if normal(text[start:first]):
+                at = first + 1
+            else:
+                yield n, self.sentences[NOT_WORD.sub(" ", found[0])], start, end, m - 1
+                at = last
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
         """The licences stated in a text, with the characters where each notice starts and ends."""
@@ -133,10 +147,10 @@ class LicenceRules:
         return out
 
     @staticmethod
-    def _follow(seen: list[tuple[int, str, int, int]], at: int, names: list[str]) -> int | None:
+    def _follow(seen: list[tuple[int, str, int, int, int]], at: int, names: list[str]) -> int | None:
         """Where the rule's last sentence stands if the sentences from ``at`` follow it."""
         for name in names[1:]:
-            before = seen[at][0]
+            before = seen[at][4]
             at += 1
             while at < len(seen) and seen[at][1] == seen[at - 1][1] and seen[at][1] != name:
                 at += 1
@@ -145,15 +159,6 @@ class LicenceRules:
         return at
 
 
-def sentences_of(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and text of each sentence."""
-    start = 0
-    for end in [*(m.end() for m in ENDS.finditer(text)), len(text)]:
-        if end > start:
-            yield start, end, text[start:end]
-        start = end
-
-
 def find_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
                   rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """The licences that each document states: ``doc_id``, ``licences`` and ``notices``.
