@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapsync.llm.encoding import offsets_of
 from snapsync.llm.tables import batch, tidy
-from snapsync.sources.tables import checkpoint_base, read_table
+from snapsync.sources.tables import read_table, work_dir
 
 #: Vectors in a block, directions beyond those asked for, MINRES steps for a correction.
 BLOCK, SPARE, INNER = 4096, 28, 4
@@ -27,6 +27,9 @@ BLOCK, SPARE, INNER = 4096, 28, 4
 MOST_DIRECTIONS = 60
 #: An equation counts as solved when its rest falls below this share of the largest eigenvalue, or falls no more.
 EXACT, STALLED = 2e-15, 1e-12
+#: Tasks that add up what all others found, each a table of directions.
+ADDERS = 4
+SUM = pa.schema([("part", pa.binary())])
 OUT = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
@@ -62,7 +65,7 @@ class Blocks:
 
     def total(self, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum over all blocks of what ``part`` makes of a block's centred vectors."""
-        mean, schema = self.mean, pa.schema([("place", pa.int32()), ("value", pa.float64())])
+        mean = self.mean
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = 0.0
@@ -70,10 +73,15 @@ class Blocks:
                 for block in b["block"]:
                     found = found + part(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, len(mean)) - mean)
             if isinstance(found, np.ndarray):
-                yield batch(schema, place=np.arange(found.size), value=found.ravel())
+                yield batch(SUM, part=[found.tobytes()])
 
-        rows = self.stored.select("block").mapInArrow(run, "place int, value double").groupBy("place").agg(F.sum("value"))
-        return np.array([value for _, value in sorted(map(tuple, rows.collect()))])
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = [sum(np.frombuffer(part.as_buffer()) for part in b["part"]) for b in batches if len(b)]
+            if found:
+                yield batch(SUM, part=[sum(found).tobytes()])
+
+        parts = self.stored.select("block").mapInArrow(run, "part binary").repartition(ADDERS).mapInArrow(add, "part binary")
+        return sum(np.frombuffer(row.part) for row in parts.collect())
 
     def product(self, directions: np.ndarray) -> np.ndarray:
         """The covariance matrix times each column of ``directions``."""
@@ -93,7 +101,10 @@ def pack(vectors: DataFrame) -> Blocks | None:
                 x = padded(b["x"].slice(k, BLOCK), width)
                 yield batch(schema, n=[len(x)], sums=[x.sum(axis=0)], block=[x.tobytes()])
 
-    stored = vectors.select("x").distinct().mapInArrow(tidy(run), "n long, sums array<long>, block binary").checkpoint()
+    # Stored as files, small blocks are read many at a time, however many tasks made them.
+    path = f"{work_dir(vectors.sparkSession, 'whitening')}/blocks"
+    vectors.select("x").distinct().mapInArrow(tidy(run), "n long, sums array<long>, block binary").write.parquet(path)
+    stored = vectors.sparkSession.read.parquet(path)
     sums = stored.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect()
     return Blocks(stored, stored.agg(F.sum("n")).first()[0], np.array([s for _, s in sorted(map(tuple, sums))], np.int64))
 
@@ -170,7 +181,6 @@ def whiten(rows: DataFrame, count: int = 4, steps: int = 256) -> DataFrame:
     other columns. Shorter vectors count as ending in zeros. Components without variance
     give no rows, so one vector alone, or an empty table, gives an empty result.
     """
-    checkpoint_base(rows.sparkSession)
     vectors = stepped(rows, steps)
     blocks = pack(vectors)
     nothing = rows.sparkSession.createDataFrame([], OUT)
