@@ -24,6 +24,10 @@ from snapsync.sources.tables import work_dir
 BLOCK_TOKENS = 1 << 21
 #: Rounds of pair replacement, and the least number of times that a pair must occur.
 ROUNDS, LEAST_PAIRS = 4, 8
+#: Slots of the table in which chosen pairs are looked up, as a power of two.
+SLOT_BITS = 20
+#: Starts of blocks that are broadcast, about 100 bytes each; more are joined by a shuffle.
+MOST_BROADCAST = 500_000
 #: Stands between documents; no pair may hold it.
 BETWEEN = np.uint32(0xFFFFFFFF)
 
@@ -74,6 +78,28 @@ class Grammar:
         return self.expand(symbols[first:last + 1])[start - before:start - before + length]
 
 
+def matches(keys: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``keys`` holds one of the ascending ``chosen`` ones, and which.
+
+    Each chosen key has a slot of a hash table; only those whose slot went to another one are searched for.
+    """
+    spread, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - SLOT_BITS)
+    table, own = np.full(1 << SLOT_BITS, -1, np.int32), np.arange(len(chosen), dtype=np.int32)
+    slots = chosen * spread >> shift
+    table[slots] = own
+    late = np.flatnonzero(table[slots] != own)
+    rule = table[keys * spread >> shift]
+    at = np.flatnonzero(rule >= 0)
+    rule, asked = rule[at], keys[at]
+    hit = chosen[rule] == asked
+    if len(late):
+        missed = np.flatnonzero(~hit)
+        near = late[np.minimum(np.searchsorted(chosen[late], asked[missed]), len(late) - 1)]
+        found = chosen[near] == asked[missed]
+        rule[missed[found]], hit[missed[found]] = near[found], True
+    return at[hit], rule[hit]
+
+
 def replace_pairs(symbols: np.ndarray, next_symbol: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Replace all pairs that occur ``least`` times or more; returns the new symbols and the pairs, as 64-bit keys.
 
@@ -84,18 +110,13 @@ def replace_pairs(symbols: np.ndarray, next_symbol: int, least: int) -> tuple[np
     chosen = found[counts >= least]
     if not len(chosen):
         return symbols, chosen
-    spread = np.uint64(0x9E3779B97F4A7C15)
-    maybe = np.zeros(1 << 18, bool)
-    maybe[chosen * spread >> np.uint64(46)] = True
-    at = np.flatnonzero(maybe[keys * spread >> np.uint64(46)])
-    rule = np.minimum(np.searchsorted(chosen, keys[at]), len(chosen) - 1)
-    hit = chosen[rule] == keys[at]
-    at, rule = at[hit], rule[hit]
+    at, rule = matches(keys, chosen)
     order = np.arange(len(at))
     starts = np.concatenate([[True], np.diff(at) > 1])
     free = (order - np.maximum.accumulate(np.where(starts, order, 0))) % 2 == 0
     at, rule = at[free], rule[free]
-    used, rule = np.unique(rule, return_inverse=True)
+    used = np.bincount(rule, minlength=len(chosen)) > 0
+    rule = (np.cumsum(used) - 1)[rule]
     out, keep = symbols.copy(), np.ones(len(symbols), bool)
     out[at], keep[at + 1] = next_symbol + rule, False
     return out[keep], chosen[used]
@@ -182,6 +203,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = sizes.withColumn("blocks_before", F.sum("n_tokens").over(earlier.partitionBy("file").orderBy("block"))).join(
         files, "file").select("block", (F.coalesce("files_before", F.lit(0)) + F.coalesce("blocks_before", F.lit(0)))
                               .alias("block_start"))
+    starts = F.broadcast(starts) if sizes.count() <= MOST_BROADCAST else starts
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
