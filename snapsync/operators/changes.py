@@ -280,7 +280,7 @@ def receiver_deletes(staged: DataFrame, mirror: DataFrame, ctx: RunContext) -> D
 
 
 def receiver_merge(mirror: DataFrame, changes: DataFrame, ctx: RunContext,
-                   detect_deletes: bool = False) -> DataFrame:
+                   detect_deletes: bool = False, settled: bool = False) -> DataFrame:
     """New recipient state: state rows plus restamped change rows, one per identity.
 
     Change rows get the run's id and time and both flags 'N' (with
@@ -288,6 +288,10 @@ def receiver_merge(mirror: DataFrame, changes: DataFrame, ctx: RunContext,
     whole: the first of each ``hash``, or for rows without ``hash`` the first of
     all rows of their ``hash_dc``, by insert_date descending, change rows first,
     then the tie columns.
+
+    ``settled`` says that ``mirror`` is the result of such a merge. Then only rows that
+    share a ``hash`` or ``hash_dc`` with a change row are ranked, and all others pass
+    through: each is still the first of its identity, as nothing new competes with it.
     """
     flag = F.when(F.col("dws_act") == "D", "Y").otherwise("N") if detect_deletes else F.lit("N")
     c = changes.select("nk", F.lit(ctx.job_id).alias("dws_job"), flag.alias("deleted_flag"),
@@ -296,6 +300,14 @@ def receiver_merge(mirror: DataFrame, changes: DataFrame, ctx: RunContext,
     m = mirror.select(*RECEIVER_MIRROR_COLS, F.lit(1).alias("__src"))
     order = [F.col("insert_date").desc_nulls_last(), F.col("__src").asc(),
              *asc_last(RECEIVER_MERGE_ORDER)]
+    if settled:
+        for key in ("hash", "hash_dc"):
+            seen = changes.select(F.col(key).alias(f"changed_{key}")).distinct()
+            m = m.join(seen, F.col(key) == F.col(f"changed_{key}"), "left")
+        touched = F.col("changed_hash").isNotNull() | F.col("changed_hash_dc").isNotNull()
+        ranked = m.filter(touched).drop("changed_hash", "changed_hash_dc").unionByName(c)
+        return m.filter(~touched).select(*RECEIVER_MIRROR_COLS).unionByName(
+            fallback_survivors(ranked, order).select(*RECEIVER_MIRROR_COLS))
     return fallback_survivors(m.unionByName(c), order).select(*RECEIVER_MIRROR_COLS)
 
 

@@ -3,7 +3,7 @@
 Same two-stage shape as the payment jobs (``capture`` then ``merge``), with
 one shared comparison per day feeding both the change log and the survivor
 report, so that new surrogate keys and survivors agree between the two. The
-key link is refreshed from each published state.
+key link is a view over the released state.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from snapsync.model import RECEIVER_DELTA, RECEIVER_DOUBLE, RECEIVER_MIRROR, RunContext
 from snapsync.operators.changes import (key_link, receiver_capture, receiver_merge,
                                         receiver_pairs, sentinel_missing_ids)
+from snapsync.plans import state_tables
 from snapsync.plans.registry import staged_dates
-from snapsync.sources.tables import TableStore, read_table, work_dir
+from snapsync.sources.tables import INITIAL, TableStore, read_table, work_dir
 
 MIRROR = "receiver_mirror"
 DELTA = "receiver_delta"
@@ -40,18 +41,16 @@ def capture_day(store: TableStore, staged: DataFrame, state: DataFrame, ctx: Run
 
 def merge_day(store: TableStore, state: DataFrame, ctx: RunContext,
               detect_deletes: bool = False) -> DataFrame:
-    """Merge the stored change log of the day into ``state`` and publish version ``<day>``."""
-    changes = store.read_day(DELTA, RECEIVER_DELTA, ctx.load_date)
-    store.publish(receiver_merge(state, changes, ctx, detect_deletes), MIRROR, ctx.load_date)
-    return store.read_version(MIRROR, RECEIVER_MIRROR, ctx.load_date)
-
+    """Merge the stored change log of the day into ``state`` and publish version ``<day>``.
 
-def current_key_link(store: TableStore, initial_state: DataFrame) -> DataFrame:
-    """The key link over the newest published state: a projection, like a view.
-
-    Publishing a state version refreshes it; nothing else is written.
+    A state that an earlier load published has one row for each identity, so only
+    identities of the day are ranked. The state that a store starts from is ranked as a whole.
     """
-    return key_link(store.latest(MIRROR, RECEIVER_MIRROR, initial_state))
+    changes = store.read_day(DELTA, RECEIVER_DELTA, ctx.load_date)
+    settled = any(INITIAL < v[:len(INITIAL)] and v < ctx.load_date for v in store.versions(MIRROR))
+    version = store.version_for(MIRROR, ctx.load_date)
+    store.publish(receiver_merge(state, changes, ctx, detect_deletes, settled), MIRROR, version)
+    return store.read_version(MIRROR, RECEIVER_MIRROR, version)
 
 
 def load_day(store: TableStore, staged: DataFrame, initial_state: DataFrame, ctx: RunContext,
@@ -118,11 +117,17 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_capture_job(spark, tables_dir, output="double")
 
 
-def load_day_job(spark: SparkSession, tables_dir: str, load_date: str = "2024-03-01") -> DataFrame:
-    """One full recipient load day from the stored state; returns the new state."""
+def load_day_job(spark: SparkSession, tables_dir: str, load_date: str = "2024-03-01",
+                 database: str = "snapsync") -> DataFrame:
+    """One full recipient load day from the stored state; returns the new state.
+
+    Readers find the state and its key link in ``database``.
+    """
     staged, mirror = _inputs(spark, tables_dir)
     store = TableStore(spark, work_dir(spark, "receiver-load"))
-    return load_day(store, staged, mirror, RunContext.for_date(load_date))
+    state = load_day(store, staged, mirror, RunContext.for_date(load_date))
+    state_tables.release(store, {MIRROR: load_date}, database)
+    return state
 
 
 def rerun_day_job(spark: SparkSession, tables_dir: str, load_date: str = "2024-03-01") -> DataFrame:

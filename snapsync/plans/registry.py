@@ -44,8 +44,9 @@ def capture_day(store: TableStore, staged: DataFrame, state: DataFrame, ctx: Run
 def merge_day(store: TableStore, state: DataFrame, ctx: RunContext) -> DataFrame:
     """Merge the stored change log of the day into ``state``; publish version ``<day>``."""
     changes = store.read_day(DELTA, REGISTRY_DELTA, ctx.load_date)
-    store.publish(registry_merge(state, changes, ctx), MIRROR, ctx.load_date)
-    return store.read_version(MIRROR, REGISTRY_MIRROR, ctx.load_date)
+    version = store.version_for(MIRROR, ctx.load_date)
+    store.publish(registry_merge(state, changes, ctx), MIRROR, version)
+    return store.read_version(MIRROR, REGISTRY_MIRROR, version)
 
 
 def load_day(store: TableStore, staged: DataFrame, initial_state: DataFrame, ctx: RunContext,

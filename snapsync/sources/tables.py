@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ from pyspark.sql import types as T
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
+# The version under which a store may keep the states that it starts from.
+INITIAL = "0000-00-00"
+# One row for each state table of a release; the greatest number counts.
+RELEASE = T.StructType([T.StructField("number", T.LongType()), T.StructField("table", T.StringType()),
+                        T.StructField("version", T.StringType())])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -87,6 +95,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-directories of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)
@@ -110,12 +123,34 @@ class TableStore:
 
     def write_day(self, df: DataFrame, table: str, day: str, fmt: str | None = None,
                   options: dict | None = None) -> None:
-        """Replace partition ``date=<day>`` of ``table`` with ``df`` (its ``date`` column dropped)."""
-        w = df.drop("date").write.mode("overwrite").format(fmt or self.fmt)
+        """Replace partition ``date=<day>`` of ``table`` with ``df``.
+
+        Its ``date`` column is dropped, unless an Avro record in ``options`` asks for it.
+        """
+        if "avroSchema" not in (options or {}):
+            df = df.drop("date")
+        w = df.write.mode("overwrite").format(fmt or self.fmt)
         for k, v in (options or {}).items():
             w = w.option(k, v)
         w.save(f"{self.path(table)}/date={day}")
 
+    def write_days(self, df: DataFrame, table: str, days: Iterable[str], fmt: str | None = None,
+                   options: dict | None = None) -> None:
+        """Replace the partitions of ``days`` in one job; those without rows in ``df`` become empty.
+
+        ``df`` may stem from the same partitions if it is checkpointed. An Avro record holds
+        its date, which Spark drops when it deals rows out to folders, so Avro days are written one by one.
+        """
+        if options:
+            for day in days:
+                self.write_day(df.filter(F.col("date") == day), table, day, fmt, options)
+            return
+        df = df.filter(F.col("date").isin(list(days)))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date") \
+            .format(fmt or self.fmt).save(self.path(table))
+        for day in set(days).difference(r.date for r in df.select("date").distinct().collect()):
+            self.write_day(df.limit(0), table, day, fmt)
+
     def read_days(self, table: str, schema: T.StructType, fmt: str | None = None) -> DataFrame:
         """All partitions of ``table`` (newly written ones included), ``date`` as text.
 
@@ -169,21 +204,37 @@ class TableStore:
     def release(self, versions: dict[str, str]) -> None:
         """Let readers see these state versions, all at once.
 
-        A release is one small file that names a version for each table. It counts
-        once committed, so readers see either all old versions or all new ones.
+        A release is one small file that names a version for each table. Its number
+        is greater than all before, and it appears in one step, so readers see
+        either all old versions or all new ones. One job releases at a time.
         """
-        number = len(list_dirs(self.spark, self.path("release")))
-        rows = self.spark.createDataFrame(sorted(versions.items()), "table string, version string")
-        rows.coalesce(1).write.format(self.fmt).save(f"{self.path('release')}/version={number:08d}")
+        number = (self._releases().agg(F.max("number")).first()[0] or 0) + 1
+        rows = self.spark.createDataFrame([(number, *v) for v in sorted(versions.items())], RELEASE)
+        rows.coalesce(1).write.mode("append").format(self.fmt).save(self.path("release"))
+
+    def _releases(self) -> DataFrame:
+        if not path_exists(self.spark, self.path("release")):
+            return self.spark.createDataFrame([], RELEASE)
+        return self.spark.read.format(self.fmt).schema(RELEASE).load(self.path("release"))
 
     def released(self) -> dict[str, str]:
         """The version of each state table that readers see now; empty before the first release."""
-        done = self.versions("release")
-        if not done:
-            return {}
-        return dict(map(tuple, self.read_version(
-            "release", T.StructType.fromDDL("table string, version string"), done[-1]).collect()))
+        last = self._releases().groupBy("table").agg(F.max_by("version", "number"))
+        return dict(map(tuple, last.collect()))
 
     def latest(self, table: str, schema: T.StructType, initial: DataFrame) -> DataFrame:
         vs = self.versions(table)
         return self.read_version(table, schema, vs[-1]) if vs else initial
+
+    def newest(self, table: str, day: str) -> str | None:
+        """The latest version that a load date's state has; None if it has none."""
+        return max((v for v in self.versions(table) if v.partition(".")[0] == day), default=None)
+
+    def revision(self, table: str, day: str) -> str:
+        """A name for a renewed state of a load date; it sorts before the next date."""
+        number = (self.newest(table, day) or "").partition(".r")[2]
+        return f"{day}.r{int(number or 0) + 1:04d}"
+
+    def version_for(self, table: str, day: str) -> str:
+        """The name under which a load publishes its state: the date, or a revision if the date has one already."""
+        return self.revision(table, day) if "." in (self.newest(table, day) or "") else day

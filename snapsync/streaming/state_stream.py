@@ -6,8 +6,8 @@ its load dates are applied in ascending order with the same ``load_day`` as the
 batch job, each from all rows stored for the date. When rows arrive for a date
 that was applied before, or for a date before it, every date from there on is
 loaded again. So the state depends only on the rows stored, not on how they
-were split into batches, and a batch replayed after a stop replaces its own
-rows and applies nothing twice.
+were split into batches. Each date that a batch has applied is noted as soon as its
+state is published, so a batch replayed after a stop goes on after the last one.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from snapsync.model import (RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR,
                             RunContext)
 from snapsync.plans import receiver as receiver_plan
 from snapsync.plans import registry as registry_plan
-from snapsync.sources.tables import TableStore, read_table, stream_path, work_dir
+from snapsync.sources.tables import TableStore, list_dirs, make_dir, read_table, stream_path, work_dir
 
 _ENTITIES = {
     "registry": (registry_plan, REGISTRY_STAGING, REGISTRY_MIRROR),
@@ -47,8 +47,12 @@ def state_stream(spark: SparkSession, entity: str, staging_path: str, initial_st
         due = plan.staged_dates(stored.load(f"{root}/batch={batch_id}"))
         if due:
             arrived = stored.load(root).select(*staging_schema.fieldNames())
-            dates = [d for d in plan.staged_dates(arrived) if d >= due[0]]
-            plan.replay(store, arrived, initial_state, dates=dates)
+            applied = f"{store.path(f'{entity}_applied')}/batch={batch_id}"
+            done = max(list_dirs(spark, applied), default="")
+            for day in plan.staged_dates(arrived):
+                if day >= due[0] and day > done:
+                    plan.replay(store, arrived, initial_state, dates=[day])
+                    make_dir(spark, f"{applied}/{day}")
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
