@@ -7,9 +7,10 @@ per-day and per-file counts must agree; these reports show where they do not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapsync.functions.files import name_token, token_count, yymmdd_to_iso
 from snapsync.functions.ordering import asc_last, null_safe_on
 from snapsync.model import RECEIVER_STAGING, REGISTRY_STAGING
 from snapsync.operators.changes import REGISTRY_KEYS
@@ -134,3 +135,21 @@ def approx_heavy_documents_per_day(spark: SparkSession, tables_dir: str,
             .filter(F.col("c") >= F.col("n") * share)
             .select("date", "hash_dc", F.col("c").cast("double").alias("rows_est"),
                     (F.col("c") / F.col("n")).alias("share_est")))
+
+
+def missing_deliveries(spark: SparkSession, tables_dir: str, run_date: str = "2024-03-29") -> DataFrame:
+    """Runs of dates before ``run_date`` for which a region delivered no payment file, since its first one.
+
+    Each file date is compared with the region's next one, so only distinct dates are
+    ordered. Late files count for their own date and close its gap.
+    """
+    name = F.col("file_name")
+    dated = read_table(spark, tables_dir, "landing_log").filter(
+        name.endswith(".xml") & (token_count(name) >= 4) & (name_token(name, 0) == "SZN"))
+    dates = dated.select(name_token(name, 1).alias("region"), F.to_date(yymmdd_to_iso(name_token(name, 2))).alias("day"))
+    dates = dates.filter(F.col("day") < F.to_date(F.lit(run_date))).distinct()
+    following = F.coalesce(F.lead("day").over(Window.partitionBy("region").orderBy("day")), F.to_date(F.lit(run_date)))
+    gaps = dates.withColumn("missing", F.datediff(following, "day") - 1).filter("missing > 0")
+    return gaps.select("region", F.date_format(F.date_add("day", 1), "yyyy-MM-dd").alias("first_missing"),
+                       F.date_format(F.date_add("day", F.col("missing")), "yyyy-MM-dd").alias("last_missing"),
+                       F.col("missing").alias("days"))

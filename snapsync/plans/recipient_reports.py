@@ -170,7 +170,7 @@ def idle_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _nfc_words_lower(s: pd.Series) -> pd.Series:
+def nfc_words_lower(s: pd.Series) -> pd.Series:
     """NFC form, white-space runs collapsed to one space, trimmed, lower-cased."""
     return s.map(lambda v: None if v is None else
                  " ".join(unicodedata.normalize("NFC", v).split()).lower())
@@ -185,27 +185,27 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec = read_table(spark, tables_dir, "receiver_staging") \
         .filter(_person() & F.col("nm_f").isNotNull())
     per_name = rec.groupBy("hash", "nm_f").agg(F.count(F.lit(1)).alias("__rows"))
-    return (per_name.withColumn("name_norm", _nfc_words_lower("nm_f")).groupBy("hash", "name_norm")
+    return (per_name.withColumn("name_norm", nfc_words_lower("nm_f")).groupBy("hash", "name_norm")
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("__rows").alias("rows"))
             .filter(F.col("variants") > 1))
 
 
+def document_clusters(rows: DataFrame) -> DataFrame:
+    """``hash_dc``, ``cluster`` and ``cluster_size``: documents linked by shared numbers (``hash``) or keys (``nk``)."""
+    rows = rows.filter(F.col("hash_dc").isNotNull())
+    by_person = rows.filter(_person()).select("hash_dc", F.concat(F.lit("h:"), "hash").alias("link"))
+    by_key = rows.filter(F.col("nk").isNotNull()).select("hash_dc", F.concat(F.lit("k:"), "nk").alias("link"))
+    labels = connected_components(rows.select(F.col("hash_dc").alias("node")).distinct(),
+                                  by_person.unionByName(by_key).distinct().withColumnRenamed("hash_dc", "node"))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster").select(F.col("node").alias("hash_dc"), "cluster", "cluster_size")
+
+
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped into clusters linked by shared personal numbers or surrogate keys."""
     rec, mir = _both(spark, tables_dir)
-    nodes = rec.select("hash_dc").unionByName(mir.select("hash_dc")) \
-        .filter(F.col("hash_dc").isNotNull()).distinct()
-    by_person = rec.filter(_person()).select("hash_dc", F.concat(F.lit("h:"), "hash").alias("link")) \
-        .unionByName(mir.filter(_person()).select("hash_dc",
-                                                  F.concat(F.lit("h:"), "hash").alias("link")))
-    by_key = mir.filter(F.col("nk").isNotNull()) \
-        .select("hash_dc", F.concat(F.lit("k:"), "nk").alias("link"))
-    memberships = by_person.unionByName(by_key).filter(F.col("hash_dc").isNotNull()).distinct()
-    labels = connected_components(nodes.withColumnRenamed("hash_dc", "node"),
-                                  memberships.withColumnRenamed("hash_dc", "node"))
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "cluster").select(F.col("node").alias("hash_dc"), "cluster",
-                                                "cluster_size")
+    seen = rec.select("hash_dc", "hash", F.lit(None).cast("string").alias("nk"))
+    return document_clusters(seen.unionByName(mir.select("hash_dc", "hash", "nk")))
 
 
 def receiver_identity_ranks(spark: SparkSession, tables_dir: str,
@@ -242,7 +242,7 @@ def probable_same_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = F.col("nm_f").isNotNull() & F.col("ad").isNotNull() & F.col("hash_dc").isNotNull()
     rec, mir = _both(spark, tables_dir)
     people = rec.select(*cols).unionByName(mir.select(*cols)).filter(known).distinct()
-    key = F.to_json(F.array(*map(_nfc_words_lower, cols[1:])))
+    key = F.to_json(F.array(*map(nfc_words_lower, cols[1:])))
     keyed = people.select("hash_dc", key.alias("match_key")).distinct()
     clusters = identity_clusters(spark, tables_dir).select("hash_dc", F.col("cluster").alias("identifier"),
                                                            F.col("cluster_size").alias("documents"))

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 TABLES = ["landing_files", "registry_staging", "receiver_staging", "registry_mirror",
-          "registry_delta", "receiver_mirror", "load_runs", "orders", "customer"]
+          "registry_delta", "receiver_mirror", "receiver_delta", "load_runs", "landing_log", "orders", "customer"]
 
 FIELDS = ["vd", "po", "gn", "nm_f", "nm_i", "nm_o", "dc", "sm", "ad", "pm", "d"]
 

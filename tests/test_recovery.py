@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from readings import assert_matches_sql, rows_of, same_bag
 from snapsync.model import LANDING_FILES, RECEIVER_MIRROR, REGISTRY_MIRROR, SAMPLE_SALT, RunContext
-from snapsync.plans import ingest, receiver, recovery, registry, runs, state_reports, state_tables, warehouse
+from snapsync.plans import ingest, people, receiver, recovery, registry, runs, state_reports, state_tables, warehouse
 from snapsync.plans.sql import reference_sql
-from snapsync.sources.tables import TableStore, work_dir
+from snapsync.sources import jdbc
+from snapsync.sources.tables import TableStore, avro_format, work_dir
 from snapsync.streaming import landing_stream
 from snapsync.streaming.state_stream import run_to_end
 
@@ -48,6 +49,32 @@ def test_stream_takes_split_and_late_dates(spark, days, entity, tmp_path):
     assert same_bag(rows_of(again), clean)
 
 
+@pytest.mark.parametrize("entity", PLANS)
+def test_stopped_stream_goes_on_after_the_last_date(spark, days, entity, tmp_path, monkeypatch):
+    staged, mirror, clean = days[entity]
+    plan, applied = PLANS[entity][0], []
+    load_day, stops = plan.load_day, [DAYS[2]]
+
+    def watched(store, rows, state, ctx):
+        if ctx.load_date in stops:
+            raise RuntimeError("stopped")
+        applied.append(ctx.load_date)
+        return load_day(store, rows, state, ctx)
+
+    monkeypatch.setattr(plan, "load_day", watched)
+    store = TableStore(spark, f"{tmp_path}/store")
+    run = lambda: run_to_end(spark, entity, f"{tmp_path}/in", mirror, store, f"{tmp_path}/checkpoint")
+    late = (F.col("date") == DAYS[1]) & (F.pmod(F.xxhash64(*staged.columns), F.lit(2)) == 0)
+    staged.filter(~late).coalesce(1).write.parquet(f"{tmp_path}/in")
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    stops.clear()
+    run()
+    assert applied == DAYS
+    staged.filter(late).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    assert same_bag(rows_of(run()), clean) and applied == DAYS + DAYS[1:]
+
+
 def test_resume_fills_a_gap(spark, days):
     (reg, reg_mirror, reg_clean), (rec, rec_mirror, rec_clean) = days["registry"], days["receiver"]
     store = TableStore(spark, work_dir(spark, "gap"))
@@ -118,6 +145,41 @@ def test_warehouse_keeps_other_days(spark, days, monkeypatch):
     assert {k[0] for k in found} == {"staging", "changes", "report"}
 
 
+def test_a_failed_push_leaves_the_old_rows(spark, monkeypatch):
+    url, props = jdbc.derby_memory_url("failed_push"), {"driver": jdbc.DERBY_DRIVER}
+    rows = lambda *v: spark.createDataFrame(v, "date string, n int")
+    held = lambda: sorted(map(tuple, warehouse.pull(spark, "a", url, DAYS, props).collect()))
+    warehouse.push_days({"a": rows((DAYS[0], 1), (DAYS[1], 2)), "b": rows((DAYS[0], 1))}, DAYS[:2], url, props)
+    write = jdbc.write
+
+    def fail(df, url, table, **options):
+        if table.startswith("B_"):
+            raise RuntimeError("stopped")
+        write(df, url, table, **options)
+
+    with monkeypatch.context() as m:
+        m.setattr(jdbc, "write", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            warehouse.push_days({"a": rows((DAYS[0], 5)), "b": rows((DAYS[0], 5))}, DAYS[:1], url, props)
+    assert held() == [(DAYS[0], 1), (DAYS[1], 2)]
+    warehouse.push_days({"a": rows((DAYS[0], 5), (DAYS[0], 5))}, DAYS[:1], url, props)
+    assert held() == [(DAYS[0], 5), (DAYS[0], 5), (DAYS[1], 2)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_warehouse_copy_takes_only_differing_rows(spark, request, which):
+    folder = request.getfixturevalue(which)
+    found = {(r["hash"], r.hash_dc): (r.action, r.changed) for r in warehouse.refresh_copy_job(spark, folder).collect()}
+    new = receiver.load_day_job(spark, folder)
+    old = spark.read.parquet(f"{folder}/receiver_mirror.parquet")
+    a, b = ({(r["hash"], r.hash_dc): r for r in df.select(*new.columns).collect()} for df in (new, old))
+    expected = {k: ("insert", None) for k in a.keys() - b.keys()} | {k: ("delete", None) for k in b.keys() - a.keys()}
+    for k in a.keys() & b.keys():
+        if a[k] != b[k]:
+            expected[k] = "update", [c for c in old.columns if a[k][c] != b[k][c]]
+    assert expected and found == expected
+
+
 def test_resuming_at_the_merge_equals_a_clean_run(spark, days, monkeypatch):
     staged, mirror, _ = days["registry"]
     log = spark.createDataFrame([("job-a", DAYS[2], datetime.datetime(2024, 3, 3, 3), "registry_mirror"),
@@ -157,6 +219,98 @@ def test_renewed_salt_matches_hashlib(spark, odd):
     assert same_bag(rows_of(recovery.rotate_pseudonym_salt(spark, odd)), expected)
 
 
+@pytest.fixture
+def running(spark, days):
+    """A store that has loaded the first two of three staged days, and what it was filled with."""
+    tables = {f"{e}_{t}": days[e][k] for e in PLANS for k, t in enumerate(("staging", "mirror"))}
+    store = TableStore(spark, work_dir(spark, "running"))
+    recovery.fill_store(store, {n: t.filter(F.col("date") < DAYS[2]) if n.endswith("staging") else t for n, t in tables.items()})
+    recovery.load_from(store, None)
+    return store, tables
+
+
+def load_last_day(store, staged):
+    """Load the third day's rows on top of what the store holds; returns both new states without their run's random parts."""
+    out = []
+    for entity, (plan, schema) in PLANS.items():
+        state = plan.load_day(store, staged[f"{entity}_staging"], None, RunContext.for_date(DAYS[2]))
+        out.append(rows_of(state.drop("nk")))
+    return out
+
+
+def test_loads_go_on_after_a_salt_change(spark, running):
+    store, tables = running
+    recipients = [tables["receiver_staging"], tables["receiver_mirror"]]
+    known = recovery.new_pseudonyms(recipients, SAMPLE_SALT, "next-salt").checkpoint()
+    renewed = {n: recovery.renew(t, known).drop("resolved").checkpoint() for n, t in tables.items()}
+    recovery.rotate_salt(store, SAMPLE_SALT, "next-salt")
+    fresh = TableStore(spark, work_dir(spark, "fresh"))
+    for entity, (plan, _) in PLANS.items():
+        plan.replay(fresh, renewed[f"{entity}_staging"], renewed[f"{entity}_mirror"], dates=DAYS[:2])
+    for a, b in zip(load_last_day(store, renewed), load_last_day(fresh, renewed)):
+        assert same_bag(a, b)
+
+
+def test_withdrawn_and_missed_files_in_a_running_store(spark, running):
+    store, tables = running
+    before = rows_of(recovery.newest_state(store, "registry_mirror"))
+    name = tables["registry_staging"].filter(F.col("date") == DAYS[1]).agg(F.min("table_name")).first()[0]
+    recovery.withdraw(store, name)
+    assert recovery.days_of(store, "registry_staging").filter(F.col("table_name") == name).count() == 0
+    without = TableStore(spark, work_dir(spark, "without"))
+    kept = tables["registry_staging"].filter(F.col("table_name") != name)
+    want = registry.replay(without, kept, tables["registry_mirror"], dates=DAYS[:2])
+    assert same_bag(rows_of(recovery.newest_state(store, "registry_mirror")), rows_of(want))
+    # The same file's records, as if it had come too late for its run.
+    facts = tables["registry_staging"].filter(F.col("table_name") == name).withColumn("n", F.lit(0))
+    people = tables["receiver_staging"].filter(F.col("table_name") == name)
+    arrived = facts.join(people.select("gn", "nm_f", "nm_i", "nm_o", "dc", "ad").limit(1), F.lit(True)).checkpoint()
+    for _ in range(2):
+        recovery.load_missed(store, arrived, DAYS[2])
+        assert same_bag(rows_of(recovery.newest_state(store, "registry_mirror")), before)
+        assert recovery.days_of(store, "registry_staging").count() == tables["registry_staging"].filter(F.col("date") < DAYS[2]).count()
+
+
+def test_erased_people_leave_no_row(spark, sf001):
+    asked = ["4000 000001", "ORG 000001", "ORG 000001", "nobody"]
+    store = TableStore(spark, work_dir(spark, "erase-test"))
+    names = ["receiver_staging", "receiver_delta", "receiver_mirror"]
+    tables = {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in names}
+    recovery.fill_store(store, tables)
+    listed = people.records_of(tables, asked, SAMPLE_SALT).select("source", "record")
+    gone = Counter(r.source for r in listed.collect())
+    found = {r.source: (r.removed, r.kept) for r in recovery.erase(store, asked, SAMPLE_SALT).collect()}
+    assert gone["receiver_staging"] and found == {n: (gone[n], tables[n].count() - gone[n]) for n in names}
+    left = {n: recovery.days_of(store, n) if n in recovery.DAY_TABLES else recovery.newest_state(store, n) for n in names}
+    assert people.records_of(left, asked, SAMPLE_SALT).count() == 0
+    dc = hashlib.sha512(f"{SAMPLE_SALT}{asked[1]}".encode()).hexdigest()
+    for version in store.versions("receiver_mirror"):
+        assert store.read_version("receiver_mirror", RECEIVER_MIRROR, version).filter(F.col("hash_dc") == dc).count() == 0
+    assert {r.removed for r in recovery.erase(store, asked, SAMPLE_SALT).collect()} == {0}
+
+
+def test_readers_switch_all_states_at_once(spark):
+    root = work_dir(spark, "switch")
+    store, db = TableStore(spark, root), "snapsync_" + root.rsplit("-", 1)[-1]
+    for version in ("2024-03-01", "2024-03-02"):
+        for entity, (plan, schema) in PLANS.items():
+            row = [tuple(version if f.name == "dws_job" else None for f in schema)]
+            store.publish(spark.createDataFrame(row, schema), plan.MIRROR, version)
+    seen = lambda: [[r[0] for r in spark.table(f"{db}.{t}").select("dws_job").collect()]
+                    for t in ("registry_mirror", "receiver_mirror", "receiver_nk_link")]
+    for version in ("2024-03-01", "2024-03-02", "2024-03-01"):
+        state_tables.release(store, {registry.MIRROR: version, receiver.MIRROR: version}, db)
+        assert seen() == [[version]] * 3
+
+
+def test_avro_files_hold_the_whole_record(spark, sf001):
+    store = TableStore(spark, work_dir(spark, "avro-record"))
+    staged = spark.read.parquet(f"{sf001}/registry_staging.parquet").filter(F.col("date") == DAYS[0])
+    store.write_day(staged, "registry_staging", DAYS[0], **ingest.staging_format(store, "registry_staging"))
+    files = spark.read.format(avro_format(spark)).load(f"{store.path('registry_staging')}/date={DAYS[0]}/*.avro")
+    assert files.columns == staged.columns and files.exceptAll(staged).count() == 0 == staged.exceptAll(files).count()
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_payment_period_changes(spark, request, which):
     folder = request.getfixturevalue(which)
