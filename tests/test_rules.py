@@ -4,9 +4,13 @@ All values are made up for the tests: 'k', 'h', 'D1' and the like stand for
 pseudonyms and documents.
 """
 
+import random
+
 from pyspark.sql import functions as F
 
-from snapsync.model import RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR, REGISTRY_STAGING, RunContext
+from readings import rows_of, same_bag
+from snapsync.model import (RECEIVER_DELTA, RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR, REGISTRY_STAGING,
+                            RunContext)
 from snapsync.operators.changes import (receiver_capture, receiver_merge, registry_capture,
                                         registry_merge)
 
@@ -228,3 +232,20 @@ def test_local_time_columns(spark):
     r = df.select(local_time_text(F.col("t")).alias("a"),
                   local_date_text(F.col("t"), days=-1).alias("b")).first()
     assert (r.a, r.b) == ("2024-03-29 01:30:00", "2024-03-28")
+
+
+def test_merging_only_touched_recipients_equals_ranking_all(spark):
+    """Random rows over few identities, so that they meet in every way: by number, by document, with neither."""
+    rnd = random.Random(8)
+
+    def rows(schema, stamps):
+        value = {"hash": lambda: rnd.choice([None, "", "h1", "h2", "h3", "h4"]), "hash_dc": lambda: rnd.choice(["d1", "d2", "d3", "d4", "d5"]),
+                 "insert_date": lambda: rnd.choice(stamps), "ad": lambda: rnd.choice(["x", "y"]), "nk": lambda: rnd.choice("abc")}
+        return spark.createDataFrame([tuple(value.get(f.name, lambda: None)() for f in schema) for _ in range(rnd.randint(2, 7))], schema)
+
+    ctx = RunContext.for_date("2024-03-02")
+    for _ in range(6):
+        first = rows(RECEIVER_MIRROR, ["2024-01-01", "2024-02-01"])
+        state = receiver_merge(first, rows(RECEIVER_DELTA, ["x"]), RunContext.for_date("2024-03-01")).checkpoint()
+        changes = rows(RECEIVER_DELTA, ["x"]).limit(2).checkpoint()
+        assert same_bag(rows_of(receiver_merge(state, changes, ctx, settled=True)), rows_of(receiver_merge(state, changes, ctx)))
