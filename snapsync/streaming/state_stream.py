@@ -14,8 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapsync.model import (RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR, REGISTRY_STAGING,
-                            RunContext)
+from snapsync.model import RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR, REGISTRY_STAGING
 from snapsync.plans import receiver as receiver_plan
 from snapsync.plans import registry as registry_plan
 from snapsync.sources.tables import TableStore, list_dirs, make_dir, read_table, stream_path, work_dir

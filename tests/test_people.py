@@ -7,7 +7,6 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from readings import same_bag, union_find
 from snapsync.model import SAMPLE_SALT
