@@ -11,6 +11,7 @@ are the text's toxic spans.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
@@ -28,9 +29,10 @@ from snapsync.sources.tables import read_table
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Documents learned from, by label, and the most characters of one; longer ones aren't taken as examples.
 TOXIC_EXAMPLES, CLEAN_EXAMPLES, MOST_CHARS = 1500, 3000, 20_000
-#: A token is labelled toxic if it stands in so many contexts (or 1 % of the toxic documents, if that is more),
-#: and so many times likelier in toxic documents.
-LEAST_CONTEXTS, LEAST_RATIO = 5, 30.0
+#: A token is labelled toxic if it stands in so many contexts and is so many times likelier in toxic documents.
+LEAST_CONTEXTS, LEAST_RATIO = 4, 30.0
+#: The share of labelled tokens that may stand in toxic documents only by chance.
+CHANCE_SHARE = 0.02
 #: Contexts that are enough, however often a feature occurs.
 MOST_CONTEXTS = 40
 #: Words in a stretch that the field learns from.
@@ -87,27 +89,43 @@ class Field:
         return ahead / (1 + ahead)
 
 
+def surprise(toxic: int, clean: int, share: float) -> float:
+    """How unlikely it is that so many of a token's places are toxic by chance, as a negative natural logarithm.
+
+    ``share`` is the toxic documents' share of all words; the value is a lower bound.
+    """
+    both = toxic + clean
+    rest = clean * math.log(clean / (both * (1 - share))) if clean else 0.0
+    return toxic * math.log(toxic / (both * share)) + rest
+
+
 def labelled_words(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
-    """Features that mark a word as toxic: many contexts in toxic documents, next to none in clean ones.
+    """Features that mark a word as toxic: more contexts in toxic documents than chance explains, next to none in clean ones.
 
+    How many contexts are enough depends on how many features are tested and how many
+    stand out (Benjamini and Hochberg), not on how common one is, so that many rare
+    insults are found as well as a few common ones.
     Copies of one document give the same contexts again and again, so a feature
     needs different ones in proportion to its count. A beginning marks words only
     if it begins several of them; otherwise the one word marks itself.
     """
     counts = [Counter(f for words in texts for w in words for f in features(w)) for texts in (clean, toxic)]
     sizes = [sum(map(len, t)) + 1 for t in (clean, toxic)]
-    least = max(LEAST_CONTEXTS, len(toxic) // 100)
-    likely = {f for f, n in counts[1].items() if n >= least and len(f) > 4
-              and n / sizes[1] >= LEAST_RATIO * (counts[0][f] + 0.5) / sizes[0]}
+    likely = {f for f, n in counts[1].items() if n >= LEAST_CONTEXTS and f != "="
+              and n / sizes[1] >= LEAST_RATIO * counts[0][f] / sizes[0]}
     contexts, begun = defaultdict(set), defaultdict(Counter)
     for words in toxic:
-        for before, word in zip(["", *words], words):
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
             whole, *beginnings = features(word)
             for f in likely.intersection((whole, *beginnings)):
-                contexts[f].add(before)
+                contexts[f].add((before, after))
                 begun[f][whole] += 1
-    return {f for f in likely if len(contexts[f]) >= min(MOST_CONTEXTS, max(least, counts[1][f] / 3))
-            and (f[0] == "=" or max(begun[f].values()) <= counts[1][f] / 2)}
+    apart = [f for f in likely if len(contexts[f]) >= min(MOST_CONTEXTS, max(LEAST_CONTEXTS, counts[1][f] / 3))
+             and (f[0] == "=" or max(begun[f].values()) <= counts[1][f] / 2)]
+    tested = sum(n + counts[0][f] >= LEAST_CONTEXTS for f, n in counts[1].items())
+    found = sorted(((surprise(len(contexts[f]), counts[0][f], sizes[1] / sum(sizes)), f) for f in apart), reverse=True)
+    enough = [k for k, (s, _) in enumerate(found, 1) if s >= math.log(tested / (CHANCE_SHARE * k))]
+    return {f for _, f in found[:max(enough, default=0)]}
 
 
 def learn(toxic: list[list[str]], clean: list[list[str]], rounds: int = 80) -> Field:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from snapsync.llm.toxicity import Field, best_curve, score_documents, text_marginals
+from snapsync.llm.toxicity import Field, best_curve, labelled_words, learn, score_documents, text_marginals
 
 
 def test_marginals_match_all_taggings():
@@ -67,3 +67,33 @@ def test_texts_of_different_lengths_keep_their_order():
     texts = pa.array(["a bad b", "", "bad", "a " * 50 + "bad", None])
     assert [[int(p >= 0.5) for p in own] for _, own in text_marginals(field, texts)] == [
         [0, 1, 0], [0], [1], [0] * 50 + [1], [0]]
+
+
+@pytest.mark.parametrize("insults, letters, least", [(20, 3, 0.95), (100, 6, 0.8)])
+def test_short_and_rare_insults_are_learned(insults, letters, least):
+    """Texts made up for the test: each toxic one holds a single invented insult, which a dozen or more share."""
+    rnd = random.Random(5)
+    word = lambda marks, n: "".join(rnd.choice(marks) for _ in range(n))
+    common = [word("aeioulmnrst", rnd.randint(2, 8)) for _ in range(4000)]
+    rude = [word("bcdfghjkqwxz", letters) for _ in range(insults)]
+
+    def texts(n, toxic):
+        out = [[common[min(3999, int(20 * rnd.paretovariate(0.7)))] for _ in range(60)] for _ in range(n)]
+        for words in out if toxic else []:
+            words.insert(rnd.randrange(60), rnd.choice(rude))
+        return out
+
+    field = learn(texts(1200, True), texts(2400, False))
+    caught, blamed = (np.mean([field.score(own) >= 0.5 for _, own in text_marginals(
+        field, pa.array([" ".join(w) for w in texts(300, toxic)]))]) for toxic in (True, False))
+    assert caught >= least and blamed <= 0.01
+
+
+def test_words_of_copied_documents_are_not_insults():
+    """One harmless text, made up for the test, that happens to be copied among toxic documents."""
+    rnd = random.Random(6)
+    common = ["".join(rnd.choice("aeioulmnrst") for _ in range(5)) for _ in range(500)]
+    texts = [[rnd.choice(common) for _ in range(50)] for _ in range(600)]
+    toxic = [[*words, "grobnik", rnd.choice(common)] for words in texts[:200]]
+    copied = ["".join(rnd.choice("bcdfgh") for _ in range(8)) for _ in range(40)]
+    assert labelled_words(toxic + [copied] * 30, texts[200:]) == {"=grobnik"}
