@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapsync.llm.tables import documents_of
 
-#: Sentences of common licence notices, by identifier.
+#: Sentences of common licence notices, by identifier; ``<name>`` stands for a few words of any kind.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
@@ -45,7 +45,7 @@ SENTENCES = {
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                   "and the following disclaimer in the documentation and/or other materials provided with the "
                   "distribution.",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "bsd-names": "Neither the name of <name> nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the "
@@ -54,6 +54,20 @@ SENTENCES = {
     "gpl2-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the "
                      "GNU General Public License as published by the Free Software Foundation; either version 2 of "
                      "the License, or (at your option) any later version.",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "General Public License version 2 as published by the Free Software Foundation.",
+    "agpl3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                      "GNU Affero General Public License as published by the Free Software Foundation, either version "
+                      "3 of the License, or (at your option) any later version.",
+    "lgpl3-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                      "GNU Lesser General Public License as published by the Free Software Foundation, either version "
+                      "3 of the License, or (at your option) any later version.",
+    "lgpl2.1-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of "
+                        "the GNU Lesser General Public License as published by the Free Software Foundation; either "
+                        "version 2.1 of the License, or (at your option) any later version.",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
     "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
                 "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -79,8 +93,16 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl2-or-later", "gpl-hope"]), ("MPL-2.0", ["mpl2-notice"]),
     ("Unlicense", ["unlicense-grant"]), ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-NC-4.0", ["cc-by-nc-long"]),
     ("CC-BY-4.0", ["cc-by-notice"]), ("CC-BY-4.0", ["cc-by-long"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-long"]), ("CC0-1.0", ["cc0-notice"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-long"]), ("CC0-1.0", ["cc0-notice"]), ("GPL-2.0-only", ["gpl2-only"]),
+    ("AGPL-3.0-or-later", ["agpl3-or-later"]), ("LGPL-3.0-or-later", ["lgpl3-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl2.1-or-later"]), ("BSL-1.0", ["boost-notice"]), ("Zlib", ["zlib-grant"]),
 ]
+#: Licences that a file may also name by its identifier alone, in a line like "SPDX-License-Identifier: MIT".
+TAGGED = sorted({licence for licence, _ in RULES} | {"AGPL-3.0-only", "LGPL-3.0-only", "LGPL-2.1-only", "EPL-2.0"})
+SENTENCES |= {f"tag-{licence}": f"SPDX-License-Identifier: {licence}" for licence in TAGGED}
+RULES += [(licence, [f"tag-{licence}"]) for licence in TAGGED]
+#: Most words that stand for a name in a sentence.
+MOST_IN_NAME = 12
 #: Other sentences that may stand between two sentences of a rule.
 MOST_BETWEEN = 3
 
@@ -98,18 +120,30 @@ def normal(sentence: str) -> str:
     return NOT_WORD.sub(" ", MARKS.sub("", sentence.lower().lstrip(" \t\r\n*#/-"), count=1)).strip()
 
 
+def pattern_of(sentence: str, gap: str) -> str:
+    """What matches a sentence in lower case, with ``gap`` between words."""
+    name = f"{gap}(?:[a-z0-9]+{gap}){{1,{MOST_IN_NAME}}}?"
+    return name.join(normal(part).replace(" ", gap) for part in sentence.split("<name>"))
+
+
 class LicenceRules:
     """Known sentences by normalised text, and rules by their first sentence, longest first."""
 
     def __init__(self, sentences: dict[str, str], rules: list[tuple[str, list[str]]]):
-        self.sentences = {words: name for name, text in sentences.items() if (words := normal(text))}
-        longest_first = sorted(self.sentences, key=len, reverse=True)
-        self.pattern = re.compile("(?:" + "|".join(s.replace(" ", "[^a-z0-9]+") for s in longest_first) + ")" + CLOSED
+        texts = {name: text for name, text in sentences.items() if normal(text)}
+        self.sentences = {normal(text): name for name, text in texts.items() if "<name>" not in text}
+        self.named = [(re.compile(pattern_of(text, " ")), name) for name, text in texts.items() if "<name>" in text]
+        longest_first = sorted(texts.values(), key=lambda text: len(normal(text)), reverse=True)
+        self.pattern = re.compile("(?:" + "|".join(pattern_of(t, "[^a-z0-9]+") for t in longest_first) + ")" + CLOSED
                                   if longest_first else r"(?!)")
         self.rules: dict[str, list[tuple[str, list[str]]]] = {}
         for licence, names in sorted(rules, key=lambda r: -len(r[1])):
             self.rules.setdefault(names[0], []).append((licence, names))
 
+    def identifier(self, words: str) -> str:
+        """The identifier of a normalised sentence that is known."""
+        return self.sentences.get(words) or next(name for sentence, name in self.named if sentence.fullmatch(words))
+
     def known(self, text: str) -> Iterator[tuple[int, str, int, int, int]]:
         """Each known sentence that begins and ends with a sentence or line of the text.
 
@@ -130,7 +164,7 @@ class LicenceRules:
             if normal(text[start:first]):
                 at = first + 1
             else:
-                yield n, self.sentences[NOT_WORD.sub(" ", found[0])], start, end, m - 1
+                yield n, self.identifier(NOT_WORD.sub(" ", found[0])), start, end, m - 1
                 at = last
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
