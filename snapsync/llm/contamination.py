@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -219,10 +220,11 @@ def joined(spans: list[list[int]]) -> list[list[int]]:
 
 def judged(found: DataFrame, most_share: float = 0.05) -> DataFrame:
     """Count marked words; a document is contaminated if they make up ``most_share`` of its words or more."""
+    share = Fraction(str(most_share))
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     return (found.withColumn("n_hit", hit)
             .withColumn("contaminated", (F.col("n_hit") > 0)
-                        & (F.col("n_hit") * round(1 / most_share) >= F.col("n_words"))))
+                        & (F.col("n_hit") * share.denominator >= F.col("n_words") * share.numerator)))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
