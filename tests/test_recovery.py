@@ -75,6 +75,19 @@ def test_stopped_stream_goes_on_after_the_last_date(spark, days, entity, tmp_pat
     assert same_bag(rows_of(run()), clean) and applied == DAYS + DAYS[1:]
 
 
+def test_a_replay_stores_untouched_payments_once(spark, days):
+    staged, mirror, clean = days["registry"]
+    store, daily = (TableStore(spark, work_dir(spark, name)) for name in ("shared", "daily"))
+    assert same_bag(rows_of(registry.replay(store, staged, mirror)), clean)
+    for day in DAYS:
+        state = rows_of(registry.replay(daily, staged, mirror, dates=[day]))
+        assert same_bag(rows_of(store.read_version(registry.MIRROR, REGISTRY_MIRROR, day)), state)
+    assert store.versions(registry.MIRROR) == DAYS
+    written = spark.read.option("recursiveFileLookup", "true").schema(REGISTRY_MIRROR).orc(
+        [store.path(registry.MIRROR), f"{store.path(registry.MIRROR)}_held"]).count()
+    assert written <= mirror.count() + len(clean) + staged.count()
+
+
 def test_resume_fills_a_gap(spark, days):
     (reg, reg_mirror, reg_clean), (rec, rec_mirror, rec_clean) = days["registry"], days["receiver"]
     store = TableStore(spark, work_dir(spark, "gap"))
