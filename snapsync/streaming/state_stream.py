@@ -48,10 +48,11 @@ def state_stream(spark: SparkSession, entity: str, staging_path: str, initial_st
             arrived = stored.load(root).select(*staging_schema.fieldNames())
             applied = f"{store.path(f'{entity}_applied')}/batch={batch_id}"
             done = max(list_dirs(spark, applied), default="")
-            for day in plan.staged_dates(arrived):
-                if day >= due[0] and day > done:
-                    plan.replay(store, arrived, initial_state, dates=[day])
-                    make_dir(spark, f"{applied}/{day}")
+            days = [day for day in plan.staged_dates(arrived) if day >= due[0] and day > done]
+            dated = plan.for_dates(store, arrived, initial_state, days) if plan is registry_plan else store
+            for day in days:
+                plan.replay(dated, arrived, initial_state, dates=[day])
+                make_dir(spark, f"{applied}/{day}")
 
     return (stream.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
