@@ -3,6 +3,7 @@
 import datetime
 import hashlib
 import os
+import threading
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -232,6 +233,17 @@ def test_renewed_salt_matches_hashlib(spark, odd):
     assert same_bag(rows_of(recovery.rotate_pseudonym_salt(spark, odd)), expected)
 
 
+def test_states_load_side_by_side(spark):
+    meet = threading.Barrier(2, timeout=60)
+    recovery.side_by_side(spark, [meet.wait, meet.wait])
+
+    def fail():
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        recovery.side_by_side(spark, [fail, lambda: None])
+
+
 @pytest.fixture
 def running(spark, days):
     """A store that has loaded the first two of three staged days, and what it was filled with."""
@@ -257,6 +269,9 @@ def test_loads_go_on_after_a_salt_change(spark, running):
     known = recovery.new_pseudonyms(recipients, SAMPLE_SALT, "next-salt").checkpoint()
     renewed = {n: recovery.renew(t, known).drop("resolved").checkpoint() for n, t in tables.items()}
     recovery.rotate_salt(store, SAMPLE_SALT, "next-salt")
+    for version in store.versions("registry_mirror"):
+        rows = store.read_version("registry_mirror", REGISTRY_MIRROR, version)
+        assert rows.count() and rows.join(known, rows.hash_dc == known.old, "left_semi").count() == 0
     fresh = TableStore(spark, work_dir(spark, "fresh"))
     for entity, (plan, _) in PLANS.items():
         plan.replay(fresh, renewed[f"{entity}_staging"], renewed[f"{entity}_mirror"], dates=DAYS[:2])
