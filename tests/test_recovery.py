@@ -3,6 +3,7 @@
 import datetime
 import hashlib
 import os
+import random
 import threading
 from collections import Counter
 
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from readings import assert_matches_sql, rows_of, same_bag
-from snapsync.model import LANDING_FILES, RECEIVER_MIRROR, REGISTRY_MIRROR, SAMPLE_SALT, RunContext
+from snapsync.model import (LANDING_FILES, RECEIVER_DELTA, RECEIVER_DOUBLE, RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR,
+                            SAMPLE_SALT, RunContext)
 from snapsync.plans import ingest, people, receiver, recovery, registry, runs, state_reports, state_tables, warehouse
 from snapsync.plans.sql import reference_sql
 from snapsync.sources import jdbc
@@ -89,6 +91,27 @@ def test_a_replay_stores_untouched_payments_once(spark, days):
     assert written <= mirror.count() + len(clean) + staged.count()
 
 
+def test_a_replay_stores_untouched_recipients_once(spark):
+    # Made-up people: numbers under several documents, documents with several numbers, and rows without either.
+    draw, dates = random.Random(5), [f"2024-03-0{k}" for k in range(1, 7)]
+    person = lambda: {"hash": draw.choice([None, "", *"abcdef"]), "hash_dc": draw.choice([None, *"pqrstuvw"]), "ad": draw.choice("xyz")}
+    rows = [person() | {"date": day, "table_name": f"t{k}"} for day in dates for k in range(3)]
+    stored = [person() | {"nk": f"n{k}", "insert_date": "2024-02-01 00:00:00", "deleted_flag": "N"} for k in range(12)]
+    stored += [{"hash": f"other {k}", "hash_dc": f"other {k}", "nk": f"o{k}", "deleted_flag": "N"} for k in range(200)]
+    staged, mirror = (spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in values], schema)
+                      for values, schema in ((rows, RECEIVER_STAGING), (stored, RECEIVER_MIRROR)))
+    store, daily = (TableStore(spark, work_dir(spark, name)) for name in ("shared", "daily"))
+    receiver.replay(store, staged, mirror)
+    for day in dates:
+        state = rows_of(receiver.replay(daily, staged, mirror, dates=[day]))
+        assert same_bag(rows_of(store.read_version(receiver.MIRROR, RECEIVER_MIRROR, day)), state)
+        for log, schema in ((receiver.DELTA, RECEIVER_DELTA), (receiver.DOUBLE, RECEIVER_DOUBLE)):
+            assert same_bag(*(rows_of(s.read_day(log, schema, day)) for s in (store, daily)))
+    written = spark.read.option("recursiveFileLookup", "true").schema(RECEIVER_MIRROR).orc(
+        [store.path(receiver.MIRROR), f"{store.path(receiver.MIRROR)}_held"]).count()
+    assert written < 4 * len(stored)
+
+
 def test_resume_fills_a_gap(spark, days):
     (reg, reg_mirror, reg_clean), (rec, rec_mirror, rec_clean) = days["registry"], days["receiver"]
     store = TableStore(spark, work_dir(spark, "gap"))
