@@ -49,7 +49,7 @@ def state_stream(spark: SparkSession, entity: str, staging_path: str, initial_st
             applied = f"{store.path(f'{entity}_applied')}/batch={batch_id}"
             done = max(list_dirs(spark, applied), default="")
             days = [day for day in plan.staged_dates(arrived) if day >= due[0] and day > done]
-            dated = plan.for_dates(store, arrived, initial_state, days) if plan is registry_plan else store
+            dated = plan.for_dates(store, arrived, initial_state, days)
             for day in days:
                 plan.replay(dated, arrived, initial_state, dates=[day])
                 make_dir(spark, f"{applied}/{day}")
