@@ -61,3 +61,15 @@ def test_links_across_many_shards(spark, monkeypatch, size, spread):
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicate_vectors(frame).count() == 0
+
+
+def test_each_vector_is_stored_in_one_shard(spark, monkeypatch):
+    """Vectors without clusters may have links in most shards; they are searched there, but not copied there."""
+    monkeypatch.setattr(vectors, "SHARD_SIZE", 50)
+    stored, pairs_in_reach = [], vectors.pairs_in_reach
+    monkeypatch.setattr(vectors, "pairs_in_reach", lambda shards: stored.append(shards) or pairs_in_reach(shards))
+    points = np.random.default_rng(3).normal(size=(1000, 32))
+    frame = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    assert vectors.near_duplicate_vectors(frame).where("n_links = 0").count() == 1000
+    sizes = [len(row.ids) // 8 for row in stored[0].collect()]
+    assert len(sizes) > 10 and sum(sizes) == 1000
