@@ -25,6 +25,8 @@ PLAIN = r"^[\x21-\x7e\x{a1}-\x{12f}\x{131}-\x{24f}]*$"
 PART_BYTES, PART_WORDS = 12 << 20, 1 << 19
 #: Distinct words that a worker process remembers, about 50 bytes each, before it starts anew.
 MOST_KNOWN = 1_000_000
+#: Marks that often end a word, and pieces that the library encodes at once.
+MARKS, MANY_PIECES = ",.;:!?", 2000
 
 
 def ship_file(spark: SparkSession, path: str):
@@ -85,6 +87,8 @@ class TextEncoder:
         if self.by_word:
             self.pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
             self.special = [t["content"] for t in spec["added_tokens"]]
+            self.marks = "".join(m for m in MARKS if [p for p in split_words(pa.array([f"ab{m}"]), self.pattern)[0].to_pylist() if p]
+                                 == ["ab", m])
             self.words = Tokenizer.from_str(spec_text)
             self.words.normalizer = None
             self.words.pre_tokenizer = pre_tokenizers.Sequence([
@@ -144,28 +148,36 @@ class TextEncoder:
         plain = pc.match_substring_regex(words, PLAIN)
         for s in self.special:
             plain = pc.and_not(plain, pc.match_substring(words, s))
-        single = pc.and_(plain, pc.and_(pc.utf8_is_alpha(words), pc.utf8_is_lower(words)))
-        others = pc.and_not(plain, single)
+        # Most words are letters alone, or letters and one mark: they are cut without the pattern.
+        lower = pc.utf8_lower(words)
+        stem = pc.utf8_rtrim(lower, characters=self.marks)
+        one_mark = pc.equal(pc.binary_length(stem), pc.subtract(pc.binary_length(lower), 1))
+        single = pc.and_(plain, pc.utf8_is_alpha(words))
+        marked = pc.and_(pc.and_not(plain, single), pc.and_(one_mark, pc.utf8_is_alpha(stem)))
+        others = pc.and_not(pc.and_not(plain, single), marked)
         pieces, counts = split_words(words.filter(others), self.pattern)
-        counts = np.concatenate([np.ones(pc.sum(single).as_py() or 0, np.int64), counts])
-        coded = pa.concat_arrays([words.filter(single), pieces]).dictionary_encode()
-        ids, starts, lengths = self._encode_pieces(coded.dictionary.to_pylist())
-        piece = coded.indices.to_numpy()
+        whole, stems, marks = lower.filter(single), stem.filter(marked), pc.utf8_slice_codeunits(lower.filter(marked), -1)
+        counts = np.concatenate([np.ones(len(whole), np.int64), np.full(len(stems), 2), counts])
+        coded = pa.concat_arrays([whole, stems, marks, pieces]).dictionary_encode()
+        ids, starts, lengths = self._encode_pieces(coded.dictionary)
+        alone, stems, marks, pieces = np.split(coded.indices.to_numpy(), np.cumsum([len(whole), len(stems), len(marks)]))
+        piece = np.concatenate([alone, np.stack([stems, marks], 1).ravel(), pieces])
         own, ends = gather(ids, starts[piece], lengths[piece]), offsets_of(lengths[piece])[offsets_of(counts)]
         odd = self._whole(words.filter(pc.invert(plain)))
         ends = np.concatenate([ends, len(own) + np.cumsum([len(o) for o in odd], dtype=np.int64)])
         order = np.concatenate([np.flatnonzero(m.to_numpy(zero_copy_only=False))
-                                for m in (single, others, pc.invert(plain))])
+                                for m in (single, marked, others, pc.invert(plain))])
         all_starts, all_lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         all_starts[order], all_lengths[order] = ends[:-1], np.diff(ends)
         return np.concatenate([own, *odd]), all_starts, all_lengths
 
-    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Encode many pieces at once; the token that ends a word tells where the next begins."""
-        found = [self.words.encode_batch_fast([" ".join(pieces[k:k + 2000])], add_special_tokens=False)[0].ids
-                 for k in range(0, len(pieces), 2000)]
+        cuts = pa.array(np.append(np.arange(0, len(pieces), MANY_PIECES), len(pieces)), pa.int32())
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces), " ").to_pylist()
+        found = [self.words.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined]
         ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(f, np.uint32) for f in found)])
-        filled = np.array([bool(p) for p in pieces], bool)
+        filled = pc.greater(pc.binary_length(pieces), 0).to_numpy(zero_copy_only=False)
         bounds = np.concatenate([[0], np.flatnonzero(self.ends_word[ids]) + 1])
         starts, lengths = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
         starts[filled], lengths[filled] = bounds[:-1], np.diff(bounds)

@@ -24,7 +24,7 @@ from snapsync.sources.tables import work_dir
 BLOCK_TOKENS = 1 << 21
 #: Rounds of pair replacement, and the least number of times that a pair must occur.
 ROUNDS, LEAST_PAIRS = 4, 8
-#: Slots of the table in which chosen pairs are looked up, as a power of two.
+#: Most slots of the table in which chosen pairs are looked up, as a power of two.
 SLOT_BITS = 20
 #: Starts of blocks that are broadcast, about 100 bytes each; more are joined by a shuffle.
 MOST_BROADCAST = 500_000
@@ -83,8 +83,9 @@ def matches(keys: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     Each chosen key has a slot of a hash table; only those whose slot went to another one are searched for.
     """
-    spread, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - SLOT_BITS)
-    table, own = np.full(1 << SLOT_BITS, -1, np.int32), np.arange(len(chosen), dtype=np.int32)
+    bits = min(SLOT_BITS, len(chosen).bit_length() + 4)  # small tables stay in the processor's cache
+    spread, shift = np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - bits)
+    table, own = np.full(1 << bits, -1, np.int32), np.arange(len(chosen), dtype=np.int32)
     slots = chosen * spread >> shift
     table[slots] = own
     late = np.flatnonzero(table[slots] != own)
@@ -100,13 +101,23 @@ def matches(keys: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at[hit], rule[hit]
 
 
+def count_pairs(left: np.ndarray, right: np.ndarray, next_symbol: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs as ascending 64-bit keys, and how often each occurs; pairs of small symbols sort faster as 32 bits."""
+    bits = np.uint32(16)
+    if next_symbol > 1 << 16:
+        return np.unique(left.astype(np.uint64) << np.uint64(32) | right, return_counts=True)
+    found, counts = np.unique(left << bits | right, return_counts=True)
+    return (found >> bits).astype(np.uint64) << np.uint64(32) | (found & np.uint32(0xFFFF)), counts
+
+
 def replace_pairs(symbols: np.ndarray, next_symbol: int, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Replace all pairs that occur ``least`` times or more; returns the new symbols and the pairs, as 64-bit keys.
 
     Where chosen pairs overlap, the one further left is replaced.
     """
     keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    found, counts = np.unique(keys[(symbols[:-1] != BETWEEN) & (symbols[1:] != BETWEEN)], return_counts=True)
+    inside = (symbols[:-1] != BETWEEN) & (symbols[1:] != BETWEEN)
+    found, counts = count_pairs(symbols[:-1][inside], symbols[1:][inside], next_symbol)
     chosen = found[counts >= least]
     if not len(chosen):
         return symbols, chosen

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
+from snapsync.llm import encoding
 from snapsync.llm.encoding import TextEncoder, word_vocabulary
 from snapsync.llm.packing import fullest_subset, pack_documents, packed_pieces
 from snapsync.llm.token_counts import PairCounter, count_tokens
@@ -35,6 +36,16 @@ def test_ids_and_counts_match_the_library(texts):
     assert np.concatenate(list(COUNTER.count(column))).tolist() == list(map(len, expected))
 
 
+def test_common_words_are_cut_without_the_pattern(monkeypatch):
+    cut, split_words = [], encoding.split_words
+    monkeypatch.setattr(encoding, "split_words", lambda words, p: cut.extend(words.to_pylist()) or split_words(words, p))
+    text = "The END, of Été. it's a,b wait... x! 12 ?"
+    found = TextEncoder(SPEC)
+    cut.clear()
+    assert [i.tolist() for i in found.encode(pa.array([text]))] == [library_ids(text)]
+    assert cut == ["it's", "a,b", "wait...", "12", "?"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json"])
 def test_other_vocabularies_get_whole_texts(name):
     spec = open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8").read()
