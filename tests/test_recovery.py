@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readings import assert_matches_sql, rows_of, same_bag
+from snapsync.functions.hashing import packed, unpacked
 from snapsync.model import (LANDING_FILES, RECEIVER_DELTA, RECEIVER_DOUBLE, RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR,
                             SAMPLE_SALT, RunContext)
 from snapsync.plans import ingest, people, receiver, recovery, registry, runs, state_reports, state_tables, warehouse
@@ -256,6 +257,36 @@ def test_renewed_salt_matches_hashlib(spark, odd):
     assert same_bag(rows_of(recovery.rotate_pseudonym_salt(spark, odd)), expected)
 
 
+def shuffles_of(plan, column):
+    """How often a physical plan shuffles rows that hold a column."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffles_of(plan.executedPlan(), column)
+    children = plan.children()
+    here = plan.nodeName() == "Exchange" and f"{column}#" in plan.output().mkString(",")
+    return here + sum(shuffles_of(children.apply(k), column) for k in range(children.size()))
+
+
+def test_renewing_pseudonyms_moves_each_row_once(spark, days):
+    table = days["registry"][1]
+    digests = table.select(F.explode(F.array("hash", "hash_dc")).alias("old")).filter("old <> ''").distinct()
+    known = digests.withColumn("new", F.sha2("old", 512)).checkpoint()
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        renewed = recovery.renew(table, known)
+        assert shuffles_of(renewed._jdf.queryExecution().executedPlan(), "hash_table") == 1
+        assert renewed.filter("resolved").count() == table.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_packed_texts_come_back(spark):
+    texts = [None, "", "ab", "AB", "abc", "0g", "ab\n", "00ff" * 32]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed("t").alias("p"))
+    assert [tuple(r) for r in rows.select("t", unpacked("p"), F.length("p.raw")).collect()] == [
+        (t, t, {"ab": 1, "00ff" * 32: 64}.get(t)) for t in texts]
+
+
 def test_states_load_side_by_side(spark):
     meet = threading.Barrier(2, timeout=60)
     recovery.side_by_side(spark, [meet.wait, meet.wait])
