@@ -15,6 +15,7 @@ from readings import assert_matches_sql, rows_of, same_bag
 from snapsync.functions.hashing import packed, unpacked
 from snapsync.model import (LANDING_FILES, RECEIVER_DELTA, RECEIVER_DOUBLE, RECEIVER_MIRROR, RECEIVER_STAGING, REGISTRY_MIRROR,
                             SAMPLE_SALT, RunContext)
+from snapsync.operators.changes import registry_capture, registry_merge
 from snapsync.plans import ingest, people, receiver, recovery, registry, runs, state_reports, state_tables, warehouse
 from snapsync.plans.sql import reference_sql
 from snapsync.sources import jdbc
@@ -233,6 +234,28 @@ def test_resuming_at_the_merge_equals_a_clean_run(spark, days, monkeypatch):
     assert same_bag(rows_of(recovery.registry_resume_from_stage(spark, "", DAYS[2])), clean)
 
 
+def test_resuming_writes_the_whole_state_once(spark, days, monkeypatch):
+    staged, mirror, _ = days["registry"]
+    log = spark.createDataFrame([("job-a", DAYS[2], datetime.datetime(2024, 3, 3, 3), "registry_mirror")],
+                                "dws_job string, load_date string, started_at timestamp, stage string")
+    tables = {"registry_staging": staged, "registry_mirror": mirror, "load_runs": log}
+    monkeypatch.setattr(recovery, "read_table", lambda s, d, name: tables[name])
+    root = work_dir(spark, "resumed-once")
+    monkeypatch.setattr(recovery, "work_dir", lambda s, purpose: root)
+    recovery.registry_resume_from_stage(spark, "", DAYS[2])
+    store = TableStore(spark, root)
+    assert [v for v in store.versions("registry_mirror") if not store.shared_by("registry_mirror", v)] == [DAYS[2]]
+
+
+def test_merging_reached_payments_shuffles_them_once(spark, days):
+    staged, mirror, _ = days["registry"]
+    ctx = RunContext.for_date(DAYS[0])
+    changes = registry_capture(staged, mirror, ctx)[0].checkpoint()
+    merged = registry_merge(mirror, changes, ctx, reached=True)
+    assert shuffles_of(merged._jdf.queryExecution().executedPlan(), "hash_table") == 1
+    assert same_bag(rows_of(merged), rows_of(registry_merge(mirror, changes, ctx)))
+
+
 def test_withdrawn_file_leaves_no_trace(spark, days, monkeypatch):
     tables = {f"{e}_{t}": days[e][k] for e in PLANS for k, t in enumerate(("staging", "mirror"))}
     monkeypatch.setattr(recovery, "read_table", lambda s, d, name: tables[name])
